@@ -63,7 +63,7 @@ def parse_decimal(c: Column | str) -> Column:
     Signs and commas are dropped on purpose: '12,50' reads as 1250.
     """
     digits = F.regexp_replace(col_(c), "[^0-9.]", "")
-    return F.when(digits.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), digits.try_cast("double"))
+    return F.when(digits.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"), digits.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:
@@ -123,7 +123,7 @@ def split_title(c: Column | str) -> Column:
        model (NULL if none); a year-only title gives brand ''.
     """
     title = squish(c)
-    year_txt = F.regexp_extract(title, r"^((?:19|20)[0-9]{2})(?:[^\p{L}\p{N}_]|$)", 1)
+    year_txt = F.regexp_extract(title, r"^((?:19|20)[0-9]{2})(?:[^\p{L}\p{N}_]|\z)", 1)
     has_year = year_txt != ""
     rest = F.when(has_year, F.regexp_replace(F.substring(title, 5, 1 << 30), "^ ", "")).otherwise(title)
     low = F.lower(rest)
@@ -151,5 +151,5 @@ def whole_number(c: Column | str) -> Column:
     """A whole number written with or without a trailing '.0' (as a float
     export writes integers) becomes a long; anything else is NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0)?$"),
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0)?\z"),
                   F.regexp_replace(c, r"\.0$", "").try_cast("long"))
