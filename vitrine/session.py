@@ -68,3 +68,45 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The jobs' Python stages import ``vitrine``; the package is zipped once
+    per application and added with ``addPyFile``, which distributes it to
+    every executor. Installing the package on the executors works as well.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    import zipfile
+
+    import vitrine
+    pkg = os.path.dirname(os.path.abspath(vitrine.__file__))
+    root = checkpoint_root(spark)
+    local = root.removeprefix("file:") if (root.startswith("/") or root.startswith("file:")) else None
+    folder = local if local and os.path.isdir(local) else tempfile.mkdtemp(prefix="vitrine-pkg-")
+    path = os.path.join(folder, f"vitrine-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)
+
+
+def spread(df, *keys):
+    """Hash-repartition ``df`` on ``keys`` only when it has fewer partitions
+    than the cluster has task slots (a small or single-file input), so a
+    costly per-row Python stage runs in parallel; large inputs keep their
+    scan splits and no shuffle is added."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
