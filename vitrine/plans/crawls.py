@@ -89,3 +89,9 @@ def log_entries(pages: DataFrame, requests: DataFrame, executed_at=None) -> Data
 
 def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     return log_entries(*_inputs(spark, folder))
+
+
+def extract_by_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncleaned records of stored pages, driven by every stored selector spec."""
+    from vitrine.operators.spec import extract_by_spec as run
+    return run(tables.scrape_specs(spark, folder), tables.listing_pages(spark, folder))
