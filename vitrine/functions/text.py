@@ -11,7 +11,7 @@ information separators U+001C..U+001F, NEL, and every Unicode space separator
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One whitespace character, as Python's str.isspace() defines it; the same
@@ -113,6 +113,55 @@ def fuel_type(c: Column | str) -> Column:
 def split_title(c: Column | str) -> Column:
     """Split an ad title into ``struct(year long, brand string, model string)``.
 
+    Convenience form of ``with_title_parts`` for a single expression; jobs
+    use ``with_title_parts``, which computes each intermediate once.
+    """
+    title = squish(c)
+    year_txt = title_year_text(c)
+    rest = _rest(title, year_txt)
+    cb = _compound_brand(F.lower(rest))
+    empty = F.coalesce(title == "", F.lit(True))
+    words = F.split(rest, " ", 2)
+    remainder = F.nullif(strip(F.substring(rest, F.length(cb) + 1, 1 << 30)), F.lit(""))
+    brand = F.when(empty, F.lit(None).cast("string")).when(cb.isNotNull(), cb).otherwise(F.get(words, 0))
+    model = F.when(empty, F.lit(None).cast("string")).when(cb.isNotNull(), remainder) \
+        .otherwise(F.get(words, 1))
+    return F.struct(title_year(c).alias("year"), brand.alias("brand"), model.alias("model"))
+
+
+# A leading 19xx / 20xx (after leading whitespace) followed by a non-word
+# character or the end. Squishing never changes whether it matches, so the
+# year is read from the raw title with this one pattern.
+YEAR_PATTERN = r"^[\s\p{Z}\x0b\x1c-\x1f\x85]*((?:19|20)[0-9]{2})(?:[^\p{L}\p{N}_]|\z)"
+
+
+def title_year_text(c: Column | str) -> Column:
+    """The leading model year of a raw title as text, '' if none."""
+    return F.regexp_extract(col_(c), YEAR_PATTERN, 1)
+
+
+def title_year(c: Column | str) -> Column:
+    """The leading model year of a raw title, NULL if none (no range check)."""
+    y = title_year_text(c)
+    return F.when(y != "", y.cast("long"))
+
+
+def _rest(title: Column, year_txt: Column) -> Column:
+    return F.when(year_txt != "", F.regexp_replace(F.substring(title, 5, 1 << 30), "^ ", "")) \
+        .otherwise(title)
+
+
+def _compound_brand(low: Column) -> Column:
+    out = None
+    for b in COMPOUND_BRANDS:
+        hit = low.startswith(b.lower())
+        out = F.when(hit, F.lit(b)) if out is None else out.when(hit, F.lit(b))
+    return out
+
+
+def with_title_parts(df: DataFrame, title: str = "title") -> DataFrame:
+    """Add ``year``, ``brand`` and ``model`` split from ``title``.
+
     1. Squish whitespace; an empty or NULL title gives three NULLs.
     2. A leading 19xx or 20xx followed by a non-word character (or the end)
        is the year; it is removed and the rest stripped.
@@ -121,30 +170,27 @@ def split_title(c: Column | str) -> Column:
        is the model (NULL if empty).
     4. Otherwise the first space-separated word is the brand and the rest the
        model (NULL if none); a year-only title gives brand ''.
-    """
-    title = squish(c)
-    year_txt = F.regexp_extract(title, r"^((?:19|20)[0-9]{2})(?:[^\p{L}\p{N}_]|\z)", 1)
-    has_year = year_txt != ""
-    rest = F.when(has_year, F.regexp_replace(F.substring(title, 5, 1 << 30), "^ ", "")).otherwise(title)
-    low = F.lower(rest)
 
-    brand = None
-    model = None
-    for b in COMPOUND_BRANDS:
-        hit = low.startswith(b.lower())
-        remainder = F.nullif(strip(F.substring(rest, len(b) + 1, 1 << 30)), F.lit(""))
-        brand = F.when(hit, F.lit(b)) if brand is None else brand.when(hit, F.lit(b))
-        model = F.when(hit, remainder) if model is None else model.when(hit, remainder)
-    words = F.split(rest, " ", 2)
-    brand = brand.otherwise(F.get(words, 0))
-    model = model.otherwise(F.get(words, 1))
-
-    empty = F.coalesce(title == "", F.lit(True))
-    return F.struct(
-        F.when(~empty & has_year, year_txt.cast("long")).alias("year"),
-        F.when(~empty, brand).alias("brand"),
-        F.when(~empty, model).alias("model"),
-    )
+    Each step is its own projection over named intermediates, so the
+    squish, the year match and the lower-casing run once per row, and a
+    filter on ``year`` costs a single pattern match wherever the optimizer
+    places it.
+    """
+    keep = df.columns
+    s1 = df.withColumn("_yt", title_year_text(title)).withColumn("_sq", squish(title))
+    s2 = s1.withColumn("_rest", _rest(F.col("_sq"), F.col("_yt")))
+    s3 = s2.withColumn("_low", F.lower("_rest"))
+    s4 = s3.withColumn("_cb", _compound_brand(F.col("_low")))
+    s5 = s4.withColumn("_rem", F.when(F.col("_cb").isNotNull(),
+                                      strip(F.substring("_rest", F.length("_cb") + 1, 1 << 30))))
+    empty = F.coalesce(F.col("_sq") == "", F.lit(True))
+    words = F.split("_rest", " ", 2)
+    year = F.when(F.col("_yt") != "", F.col("_yt").cast("long"))
+    brand = F.when(empty, F.lit(None).cast("string")).when(F.col("_cb").isNotNull(), F.col("_cb")) \
+        .otherwise(F.get(words, 0))
+    model = F.when(empty, F.lit(None).cast("string")) \
+        .when(F.col("_cb").isNotNull(), F.nullif("_rem", F.lit(""))).otherwise(F.get(words, 1))
+    return s5.select(*keep, year.alias("year"), brand.alias("brand"), model.alias("model"))
 
 
 def whole_number(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import text as T
 from vitrine.operators.skew import lookup_join
+from vitrine.session import spread
 
 ORDER = ["page", "position"]
 
@@ -37,10 +38,8 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] = ORDER) -> Data
 def typed_vehicles(raw: DataFrame) -> DataFrame:
     """Parse every raw ad field and apply the year filter and the zero-price
     rule, before deduplication."""
-    parts = T.split_title("title")
-    typed = raw.select(
+    typed = spread(raw, "crawl_id", "page", "position").select(
         "crawl_id", "page", "position",
-        parts.alias("_t"),
         T.parse_integer("price").alias("price"),
         T.parse_integer("mileage").alias("mileage"),
         T.gearbox_label("gearbox").alias("gearbox"),
@@ -48,10 +47,8 @@ def typed_vehicles(raw: DataFrame) -> DataFrame:
         T.fuel_type("fuel").alias("fuel"),
         "posted", "title",
     )
-    typed = typed.select(
-        "crawl_id", "page", "position",
-        F.col("_t.brand").alias("brand"), F.col("_t.model").alias("model"),
-        F.col("_t.year").alias("year"),
+    typed = T.with_title_parts(typed).select(
+        "crawl_id", "page", "position", "brand", "model", "year",
         F.nullif("price", F.lit(0)).alias("price"),
         "mileage", "gearbox", "region", "fuel", "posted", "title",
     )
@@ -67,7 +64,7 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
 def typed_books(raw: DataFrame) -> DataFrame:
     """Parse every raw book field, before deduplication."""
     stock = T.stock_flag("availability")
-    return raw.select(
+    return spread(raw, "crawl_id", "page", "position").select(
         "crawl_id", "page", "position",
         T.strip("title").alias("title"),
         T.parse_decimal("price").alias("price"),
@@ -121,6 +118,4 @@ def duplicate_book_cards(raw: DataFrame) -> DataFrame:
 def vehicle_titles(raw: DataFrame) -> DataFrame:
     """Each distinct non-NULL raw title with its year, brand and model."""
     titles = raw.select("title").where(F.col("title").isNotNull()).distinct()
-    parts = T.split_title("title")
-    return titles.select("title", parts.year.alias("year"), parts.brand.alias("brand"),
-                         parts.model.alias("model"))
+    return T.with_title_parts(titles).select("title", "year", "brand", "model")

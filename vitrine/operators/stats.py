@@ -71,6 +71,30 @@ def histogram(df: DataFrame, column: str, count_name: str = "count",
                     F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
 
 
+def kernel_partial_sums(batches, points: int):
+    """mapInArrow body: this task's kernel sums at every grid point.
+
+    Input rows: distinct value ``x``, its count ``c`` and the grid start,
+    step and bandwidth. Output: at most ``points`` rows (point, k).
+    """
+    import numpy as np
+    import pyarrow as pa
+    acc = None
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        x = b.column("x").to_numpy(zero_copy_only=False)
+        c = b.column("c").to_numpy(zero_copy_only=False)
+        lo, step, h = (b.column(n)[0].as_py() for n in ("lo", "step", "h"))
+        grid = lo + np.arange(points) * step
+        for s in range(0, len(x), 2048):
+            z = (grid[None, :] - x[s:s + 2048, None]) / h
+            part = (c[s:s + 2048, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+            acc = part if acc is None else acc + part
+    if acc is not None:
+        yield pa.RecordBatch.from_pydict({"point": np.arange(points, dtype=np.int64), "k": acc})
+
+
 def kernel_density(df: DataFrame, column: str, points: int = DENSITY_POINTS,
                    bins: int = HIST_BINS) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on a regular grid.
@@ -78,33 +102,31 @@ def kernel_density(df: DataFrame, column: str, points: int = DENSITY_POINTS,
     h = s * n^(-1/5); g_i = lo + i * (hi - lo) / (points - 1);
     density(g) = sum exp(-((g - x) / h)^2 / 2) / (n h sqrt(2 pi));
     curve = density * n * (hi - lo) / bins (the histogram's scale).
-    Values are first counted per distinct value; each distinct value then
-    yields its weighted kernel at every grid point, summed per point with
-    map-side partial aggregation, so the work is points x distinct values and
-    the shuffle carries at most ``points`` rows per task. No rows when n < 2
-    or s = 0.
+    Values are first counted per distinct value (partial aggregation). Each
+    task then adds up the weighted kernels of its distinct values at every
+    grid point with numpy and emits ``points`` partial sums, which Spark
+    adds up per point; the work is points x distinct values, spread over all
+    tasks, and the final shuffle carries ``points`` rows per task. No rows
+    when n < 2 or s = 0.
     """
+    from vitrine.session import ship_package
+    ship_package(df.sparkSession)
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
                        F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"))
     lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
     n, s = stats.select("n").scalar(), stats.select("s").scalar()
+    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    step = (hi - lo) / (points - 1)
 
     counted = values.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    framed = counted.select(
-        "x", "c", lo.alias("lo"), ((hi - lo) / (points - 1)).alias("step"),
-        (s * F.pow(n.cast("double"), F.lit(-0.2))).alias("h"))
-    kernel = F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.col("c") * F.exp(-0.5 * F.pow((F.col("lo") + i * F.col("step") - F.col("x"))
-                                                  / F.col("h"), 2)))
-    sums = (framed.where((F.col("h") > 0) & (n >= 2))
-            .select(F.posexplode(kernel).alias("point", "k"))
+    framed = counted.select("x", "c", lo.alias("lo"), step.alias("step"), h.alias("h")) \
+        .where((F.col("h") > 0) & (n >= 2))
+    sums = (framed.mapInArrow(lambda it: kernel_partial_sums(it, points), "point long, k double")
             .groupBy("point").agg(F.sum("k").alias("k")))
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
     density = F.col("k") / (n * h * math.sqrt(2 * math.pi))
     return sums.select(F.col("point").cast("long").alias("point"),
-                       (lo + F.col("point") * ((hi - lo) / (points - 1))).alias("x"),
+                       (lo + F.col("point") * step).alias("x"),
                        density.alias("density"),
                        (density * n * (hi - lo) / bins).alias("curve"))
 

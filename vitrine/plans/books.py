@@ -109,7 +109,10 @@ def book_report(spark: SparkSession, folder: str, categories: list[str] | None =
     """All book dashboard tables in one long table (chart, row, label, measure, value)."""
     from vitrine.plans.report import long_report
     chosen = DEFAULT_CATEGORIES if categories is None else categories
-    t = report_tables(_clean(spark, folder), chosen)
+    # Every chart reads the filtered rows: materialise them once in the
+    # shared checkpoint folder instead of re-running the cleaning per chart.
+    rows = S.facet_filter(_clean(spark, folder), "category", chosen).checkpoint(eager=True)
+    t = report_tables(rows)
     return long_report({
         "kpis": (t["kpis"], None, None, ["books", "mean_price", "mean_rating", "in_stock"]),
         "price_histogram": (t["price_histogram"], "bin", None, ["lower", "upper", "books"]),

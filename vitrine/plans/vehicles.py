@@ -153,7 +153,10 @@ def vehicle_report(spark: SparkSession, folder: str, brands: list[str] | None =
     """All dashboard tables in one long table (chart, row, label, measure, value)."""
     from vitrine.plans.report import long_report
     chosen = DEFAULT_BRANDS if brands is None else brands
-    t = report_tables(_clean(spark, folder), chosen)
+    # Every chart reads the filtered rows: materialise them once in the
+    # shared checkpoint folder instead of re-running the cleaning per chart.
+    rows = S.facet_filter(_clean(spark, folder), "brand", chosen).checkpoint(eager=True)
+    t = report_tables(rows)
     return long_report({
         "kpis": (t["kpis"], None, None, ["ads", "median_price", "median_mileage", "brands"]),
         "top_brands": (t["top_brands"], "rank", "brand", ["ads"]),
