@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import text as T
 from vitrine.operators.skew import lookup_join
-from vitrine.session import spread
 
 ORDER = ["page", "position"]
 
@@ -38,7 +37,7 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] = ORDER) -> Data
 def typed_vehicles(raw: DataFrame) -> DataFrame:
     """Parse every raw ad field and apply the year filter and the zero-price
     rule, before deduplication."""
-    typed = spread(raw, "crawl_id", "page", "position").select(
+    typed = raw.select(
         "crawl_id", "page", "position",
         T.parse_integer("price").alias("price"),
         T.parse_integer("mileage").alias("mileage"),
@@ -64,7 +63,7 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
 def typed_books(raw: DataFrame) -> DataFrame:
     """Parse every raw book field, before deduplication."""
     stock = T.stock_flag("availability")
-    return spread(raw, "crawl_id", "page", "position").select(
+    return raw.select(
         "crawl_id", "page", "position",
         T.strip("title").alias("title"),
         T.parse_decimal("price").alias("price"),

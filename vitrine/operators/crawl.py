@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
-from vitrine.session import ship_package, spread
+from vitrine.session import ship_package
 
 BOOKS, VEHICLES = "livres", "vehicules"
 
@@ -129,7 +129,7 @@ def parsed_list_pages(pages: DataFrame, requests: DataFrame, source: str) -> Dat
     so the shuffle carries parsed cards rather than page bodies.
     """
     ship_package(pages.sparkSession)
-    src = spread(pages_of(pages, requests, source, "list"), "page_id")
+    src = pages_of(pages, requests, source, "list")
     parsed = src.mapInArrow(lambda it: parse_list_batches(it, source), LIST_SCHEMA[source])
     return parsed.dropDuplicates(["page_id"])
 
@@ -137,7 +137,7 @@ def parsed_list_pages(pages: DataFrame, requests: DataFrame, source: str) -> Dat
 def parsed_detail_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each stored book detail page holding an attribute table, once."""
     ship_package(pages.sparkSession)
-    src = spread(pages_of(pages, requests, BOOKS, "detail"), "page_id")
+    src = pages_of(pages, requests, BOOKS, "detail")
     return src.mapInArrow(parse_detail_batches, DETAIL_SCHEMA).dropDuplicates(["page_id"])
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
-from vitrine.session import ship_package, spread
+from vitrine.session import ship_package
 
 SPEC_SCHEMA = ("struct<_id:string,startUrl:array<string>,selectors:array<struct<"
                "id:string,type:string,parentSelectors:array<string>,selector:string,"
@@ -144,7 +144,7 @@ def extract_by_spec(specs: DataFrame, pages: DataFrame) -> DataFrame:
                   .withColumn("is_start", F.coalesce("_start", F.lit(False)))
                   .join(F.broadcast(specs.select("spec_id", "spec")), "spec_id")
                   .select("spec_id", "spec", "page_id", "crawl_id", "url", "is_start", "html"))
-    out = (spread(candidates, "page_id").mapInArrow(evaluate_batches, EVAL_SCHEMA)
+    out = (candidates.mapInArrow(evaluate_batches, EVAL_SCHEMA)
            .dropDuplicates(["spec_id", "page_id", "link", "record", "field", "item"]))
 
     root_rows = out.where(F.col("is_start") & F.col("link").isNull())

@@ -17,7 +17,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import ship_package, spread
+from vitrine.session import ship_package
 
 PARSED_SCHEMA = ("path string, record long, cells array<struct<field:string,value:string>>, "
                  "rows long, columns long, error string")
@@ -135,7 +135,7 @@ def parsed(files: DataFrame, folder: str, extensions: tuple[str, ...]) -> DataFr
     """Status and record rows of the matching files of ``folder``."""
     ship_package(files.sparkSession)
     chosen = files_in(files, folder, extensions).select("path", "content")
-    return spread(chosen, "path").mapInArrow(parse_batches, PARSED_SCHEMA)
+    return chosen.mapInArrow(parse_batches, PARSED_SCHEMA)
 
 
 def inventory(p: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.session import spread
+
 # Input tables of a collection folder.
 INPUT_TABLES = [
     "vehicle_raw", "book_raw", "crawl_requests", "listing_pages",
@@ -21,12 +23,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# The tables below feed CPU-heavy per-row work (regex parsing, HTML and file
+# parsing). When a table arrives as fewer splits than there are task slots
+# (one small file), it is hash-spread on its key first; a large table keeps
+# its scan splits and gets no extra shuffle.
+
+
 def vehicle_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "vehicle_raw")
+    return spread(read_table(spark, folder, "vehicle_raw"), "crawl_id", "page", "position")
 
 
 def book_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "book_raw")
+    return spread(read_table(spark, folder, "book_raw"), "crawl_id", "page", "position")
 
 
 def crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +42,7 @@ def crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listing_pages")
+    return spread(read_table(spark, folder, "listing_pages"), "page_id")
 
 
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +50,11 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feedback_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feedback_responses")
+    return spread(read_table(spark, folder, "feedback_responses"), "response_id")
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "export_files")
+    return spread(read_table(spark, folder, "export_files"), "path")
 
 
 def scrape_specs(spark: SparkSession, folder: str) -> DataFrame:
