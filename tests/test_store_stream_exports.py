@@ -144,7 +144,7 @@ def test_lookup_join_salts_a_hot_key(spark):
                                 "a string, b long, o long")
     small = big.groupBy("a", "b").agg(F.min("o").alias("first"), F.count(F.lit(1)).alias("n"))
     assert small.where(F.col("n") * HOT_KEY_LIMIT > 5000).count() >= 1
-    got = lookup_join(big, small, ["a", "b"], weight="n", salt_cols=["o"], buckets=8)
+    got = lookup_join(big, small, ["a", "b"], weight="n", salt_cols=["o"], rows_per_salt=500)
     assert got.count() == 5000
     firsts = {r.a: r.first for r in got.select("a", "first").distinct().collect()}
     assert firsts["hot"] == 1 and firsts["k0"] == 0

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import clean as C
+from vitrine.plans import books as _books
+from vitrine.plans import vehicles as _veh
 from vitrine.sources import tables
 
 # Input tables whose shape the store and raw-data pages show.
@@ -45,6 +47,28 @@ def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     return latest_runs(tables.run_log(spark, folder))
 
 
+def duplicate_rates(raw: DataFrame, clean: DataFrame, source: str) -> DataFrame:
+    """Per crawl: raw rows (identical copies once), rows kept by the cleaning
+    and the share removed, in percent with one decimal."""
+    raw_n = (raw.select("crawl_id", "page", "position").distinct()
+             .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("raw_rows")))
+    kept = clean.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("clean_rows"))
+    return (raw_n.join(kept, "crawl_id", "left")
+            .select(F.lit(source).alias("source"), "crawl_id", "raw_rows",
+                    F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"))
+            .withColumn("removed_pct",
+                        F.round((F.col("raw_rows") - F.col("clean_rows")) * 100.0 / F.col("raw_rows"), 1)))
+
+
+def crawl_duplicate_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each crawl's raw ad and book rows the cleaning removes
+    (duplicates, and for ads out-of-range years): a high rate flags sellers
+    re-posting the same ad or a crawl that walked the same pages twice."""
+    vr, br = tables.vehicle_raw(spark, folder), tables.book_raw(spark, folder)
+    return duplicate_rates(vr, C.clean_vehicles(vr), "vehicules").unionByName(
+        duplicate_rates(br, C.clean_books(br), "livres"))
+
+
 def overview(books: DataFrame, vehicles: DataFrame, log: DataFrame) -> DataFrame:
     """Store page as one table: a 'table_rows' row per stored table and a
     'recent_runs' row per latest run (other columns NULL)."""
@@ -77,3 +101,20 @@ SELECT row_number() OVER (ORDER BY id DESC) AS rank, source, pages_requested, ro
        duration_s, executed_at
 FROM run_log ORDER BY id DESC LIMIT 10
 """
+
+CRAWL_DUPLICATE_RATE_SQL = f"""
+WITH cv AS ({_veh.CLEAN_VEHICLES_SQL}), cb AS ({_books.CLEAN_BOOKS_SQL}),
+rv AS (SELECT crawl_id, count(*) AS raw_rows FROM (SELECT DISTINCT crawl_id, page, position
+       FROM vehicle_raw) GROUP BY crawl_id),
+rb AS (SELECT crawl_id, count(*) AS raw_rows FROM (SELECT DISTINCT crawl_id, page, position
+       FROM book_raw) GROUP BY crawl_id),
+kv AS (SELECT crawl_id, count(*) AS n FROM cv GROUP BY crawl_id),
+kb AS (SELECT crawl_id, count(*) AS n FROM cb GROUP BY crawl_id)
+SELECT 'vehicules' AS source, rv.crawl_id, raw_rows, coalesce(n, 0) AS clean_rows,
+       round((raw_rows - coalesce(n, 0)) * 100.0 / raw_rows, 1) AS removed_pct
+FROM rv LEFT JOIN kv ON kv.crawl_id = rv.crawl_id
+UNION ALL
+SELECT 'livres', rb.crawl_id, raw_rows, coalesce(n, 0),
+       round((raw_rows - coalesce(n, 0)) * 100.0 / raw_rows, 1)
+FROM rb LEFT JOIN kb ON kb.crawl_id = rb.crawl_id
+"""

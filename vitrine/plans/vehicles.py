@@ -131,6 +131,17 @@ def mileage_density(spark: SparkSession, folder: str) -> DataFrame:
     return S.kernel_density(_mileage_values(_clean(spark, folder)), "mileage")
 
 
+def brand_year_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Median ad price per brand and model year (clean ads having brand,
+    year and price): the price-by-year chart summarised per brand, so price
+    trends stay readable on very large ad tables."""
+    clean = _clean(spark, folder)
+    rows = clean.where(F.col("brand").isNotNull() & F.col("year").isNotNull()
+                       & F.col("price").isNotNull())
+    return rows.groupBy("brand", "year").agg(F.count(F.lit(1)).alias("ads"),
+                                             S.median("price").alias("median_price"))
+
+
 def report_tables(clean: DataFrame, brands: list[str] | None = None) -> dict[str, DataFrame]:
     """The ad dashboard: one facet filter, then headline numbers and six
     chart tables. The filtered rows feed every table, so callers running
@@ -325,3 +336,9 @@ SELECT point, gx AS x, ks / (n * h * sqrt(2 * pi())) AS density,
        ks / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 30 AS curve
 FROM k, s WHERE n >= 2 AND sd > 0
 """
+
+BRAND_YEAR_PRICES_SQL = f"""{_CV}
+SELECT brand, year, count(*) AS ads, median(price::DOUBLE) AS median_price
+FROM clean_vehicles WHERE brand IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL
+GROUP BY brand, year
+"""

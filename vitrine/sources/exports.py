@@ -141,8 +141,9 @@ def parsed(files: DataFrame, folder: str, extensions: tuple[str, ...]) -> DataFr
 def inventory(p: DataFrame) -> DataFrame:
     """path, name, rows, columns, error per file."""
     return (p.where(F.col("record") == 0)
-            .select("path", F.regexp_extract("path", "([^/]*)$", 1).alias("name"),
-                    "rows", "columns", "error"))
+            .select("path", F.regexp_extract("path", "([^/]*)\\z", 1).alias("name"),
+                    "rows", "columns", "error")
+            .orderBy("name"))
 
 
 def cells(p: DataFrame) -> DataFrame:
