@@ -6,11 +6,11 @@ text and attribute selectors read values, link selectors read an absolute
 URL whose target page is read by the link's child selectors.
 
 Plan: the specs (a small, fixed table) are parsed with ``from_json`` and
-broadcast; start URLs are expanded with ``sequence``; every stored page of a
-crawl that reached a start URL is parsed once, map-side: start pages yield
-record rows, other pages yield the rows of each link selector's children
-keyed by their own URL. Link rows and target rows are then joined on
-(crawl, URL), so page bodies never cross a shuffle.
+broadcast; start URLs are expanded with ``sequence``; every stored page on a
+spec's site is parsed once, map-side: start pages yield record rows, other
+pages (only for specs with link selectors) yield the rows of each link
+selector's children keyed by their own URL. Link rows and target rows are
+then joined on (crawl, URL), so page bodies never cross a shuffle.
 
 Output, one row per value (a ``multiple`` selector gives one row per match,
 a selector without a match one row with NULL): spec_id, crawl_id, url (start
@@ -134,15 +134,24 @@ def evaluate_batches(batches):
 
 def extract_by_spec(specs: DataFrame, pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
-    starts = start_urls(specs).withColumn("_start", F.lit(True))
-    bodies = pages.where(F.col("html").isNotNull()).select("page_id", "crawl_id", "url", "html")
-    # Crawls that stored at least one start page of a spec.
-    crawls = (pages.select("crawl_id", "url").join(starts, "url")
-              .select("spec_id", "crawl_id").distinct())
-    candidates = (bodies.join(crawls, "crawl_id")
-                  .join(starts, ["spec_id", "url"], "left")
+    parsed_specs = specs.select(
+        "spec_id", "spec",
+        F.exists(F.from_json("spec", SPEC_SCHEMA).selectors,
+                 lambda x: x.type == "SelectorLink").alias("has_links"))
+    starts = start_urls(specs)
+    # A spec reads the site its start URLs are on. The spec table is small and
+    # fixed, and so are its expanded start URLs, so both sides joined to the
+    # page table are broadcast: page bodies are never shuffled.
+    sites = (starts.select("spec_id", F.expr("parse_url(url, 'HOST')").alias("host")).distinct()
+             .join(parsed_specs, "spec_id"))
+    bodies = (pages.where(F.col("html").isNotNull())
+              .select("page_id", "crawl_id", "url", "html",
+                      F.expr("parse_url(url, 'HOST')").alias("host")))
+    candidates = (bodies.join(F.broadcast(sites), "host")
+                  .join(F.broadcast(starts.withColumn("_start", F.lit(True))), ["spec_id", "url"], "left")
                   .withColumn("is_start", F.coalesce("_start", F.lit(False)))
-                  .join(F.broadcast(specs.select("spec_id", "spec")), "spec_id")
+                  # Pages other than start pages only matter as link targets.
+                  .where(F.col("is_start") | F.col("has_links"))
                   .select("spec_id", "spec", "page_id", "crawl_id", "url", "is_start", "html"))
     out = (candidates.mapInArrow(evaluate_batches, EVAL_SCHEMA)
            .dropDuplicates(["spec_id", "page_id", "link", "record", "field", "item"]))
