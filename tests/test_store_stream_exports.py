@@ -36,6 +36,18 @@ def test_store_ids_continue_and_empty_save_keeps_rows(spark, scratch):
     assert store.read("vehicles", limit=1).collect()[0].id == 4
 
 
+def test_first_available(spark, scratch):
+    store = Store(spark, scratch + "/store")
+    fallback = spark.createDataFrame([("x",)], "title string")
+    assert store.first_available("vehicles", scratch + "/none", fallback).collect()[0].title == "x"
+    store.ensure_tables()
+    csv_export.write(spark.createDataFrame([("a", "1")], "brand string, page string"), scratch + "/csv")
+    assert store.first_available("vehicles", scratch + "/csv", fallback).collect()[0].brand == "a"
+    rows = spark.createDataFrame([(1, 1, 1, "t")], "crawl_id long, page long, position long, title string")
+    store.save(rows, "vehicles", ["crawl_id", "page", "position"], "l", NOW)
+    assert store.first_available("vehicles", scratch + "/csv", fallback).collect()[0].title == "t"
+
+
 def test_null_book_title_fails_the_load(spark, scratch):
     store = Store(spark, scratch + "/store")
     store.ensure_tables()

@@ -95,3 +95,8 @@ def test_js_number(spark):
     assert got[:5] == [9.0, 0.0, 0.0, 10.0, 0.5]
     assert got[5] is None and got[6] is None
     assert not any(isinstance(x, float) and math.isnan(x) for x in got)
+
+
+def test_coerce_numeric(spark):
+    got = _eval(spark, T.coerce_numeric, ["2011.0", " 7 ", "1e3", "NaN", "1d", "12 km", "", None, "-.5"])
+    assert got == [2011.0, 7.0, 1000.0, None, None, None, None, None, -0.5]

@@ -193,6 +193,15 @@ def with_title_parts(df: DataFrame, title: str = "title") -> DataFrame:
     return s5.select(*keep, year.alias("year"), brand.alias("brand"), model.alias("model"))
 
 
+def coerce_numeric(c: Column | str) -> Column:
+    """Strict number parse of text, with no character stripping: a decimal
+    number (optional sign, fraction, exponent, surrounding spaces) becomes a
+    double; anything else, NaN included, is NULL."""
+    c = col_(c)
+    pattern = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+    return F.when(c.rlike(pattern), F.trim(c).try_cast("double"))
+
+
 def whole_number(c: Column | str) -> Column:
     """A whole number written with or without a trailing '.0' (as a float
     export writes integers) becomes a long; anything else is NULL."""

@@ -172,6 +172,12 @@ def book_details(pages: DataFrame, requests: DataFrame) -> DataFrame:
                     *DETAIL_FIELDS)
 
 
+def complete_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exactly ``columns``, in that order; a field absent from every row is
+    added as ''."""
+    return df.select([F.col(c) if c in df.columns else F.lit("").alias(c) for c in columns])
+
+
 # ---------------------------------------------------------------------------
 # Stop rule and crawl outputs
 
@@ -203,7 +209,7 @@ def collect_vehicles(pages: DataFrame, requests: DataFrame) -> DataFrame:
     parsed = parsed_list_pages(pages, veh_requests, VEHICLES)
     kept = kept_pages(veh_requests, {VEHICLES: parsed}).select("crawl_id", "page")
     cards = card_rows(parsed, VEHICLES).join(kept, ["crawl_id", "page"], "left_semi")
-    return cards.select(*VEHICLE_CARD_COLUMNS)
+    return complete_columns(cards, VEHICLE_CARD_COLUMNS)
 
 
 def collect_books(pages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -216,7 +222,7 @@ def collect_books(pages: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = book_requests.where(F.col("with_details")).select("crawl_id")
     details = (book_details(pages, book_requests).join(wanted, "crawl_id", "left_semi")
                .select("crawl_id", "url", *DETAIL_FIELDS))
-    return cards.join(details, ["crawl_id", "url"], "left").select(*RAW_BOOK_COLUMNS)
+    return complete_columns(cards.join(details, ["crawl_id", "url"], "left"), RAW_BOOK_COLUMNS)
 
 
 def crawl_spans(pages: DataFrame) -> DataFrame:
