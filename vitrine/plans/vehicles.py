@@ -15,7 +15,7 @@ from vitrine.functions.text import GEARBOX_UNKNOWN
 from vitrine.operators import clean as C
 from vitrine.operators import stats as S
 from vitrine.operators.ids import stamp_ids
-from vitrine.plans.sqlparts import WS, digits_long_sql, squish_sql, strip_sql
+from vitrine.plans.sqlparts import digits_long_sql, squish_sql, strip_sql
 from vitrine.sources import tables
 
 # Facet choice used by the brand-filtered dashboard queries.
