@@ -52,6 +52,14 @@ def frontier(requests: DataFrame) -> DataFrame:
     return pages.select("crawl_id", "page", url.alias("url"), "source")
 
 
+# Text every page that can hold what a parse looks for must contain: the card
+# class of list pages, the attribute-table class of detail pages. Pages
+# without it (error pages, empty pages) skip the Python parse; they hold no
+# card and no table either way.
+PAGE_MARKERS = {("list", VEHICLES): "ad-specification", ("list", BOOKS): "product_pod",
+                ("detail", BOOKS): "table-striped"}
+
+
 def pages_of(pages: DataFrame, requests: DataFrame, source: str, kind: str) -> DataFrame:
     """Stored pages of ``kind`` ('list' or 'detail') with a body, for crawls
     of ``source``."""
@@ -61,6 +69,12 @@ def pages_of(pages: DataFrame, requests: DataFrame, source: str, kind: str) -> D
             .select("page_id", "crawl_id", "page_no", "url", "html"))
 
 
+def parse_candidates(pages: DataFrame, requests: DataFrame, source: str, kind: str) -> DataFrame:
+    """``pages_of`` narrowed, in the JVM, to pages whose body can match."""
+    marker = PAGE_MARKERS[(kind, source)]
+    return pages_of(pages, requests, source, kind).where(F.col("html").contains(marker))
+
+
 # ---------------------------------------------------------------------------
 # Parsing tasks (run in Python workers, one page at a time)
 
@@ -129,7 +143,7 @@ def parsed_list_pages(pages: DataFrame, requests: DataFrame, source: str) -> Dat
     so the shuffle carries parsed cards rather than page bodies.
     """
     ship_package(pages.sparkSession)
-    src = pages_of(pages, requests, source, "list")
+    src = parse_candidates(pages, requests, source, "list")
     parsed = src.mapInArrow(lambda it: parse_list_batches(it, source), LIST_SCHEMA[source])
     return parsed.dropDuplicates(["page_id"])
 
@@ -137,7 +151,7 @@ def parsed_list_pages(pages: DataFrame, requests: DataFrame, source: str) -> Dat
 def parsed_detail_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each stored book detail page holding an attribute table, once."""
     ship_package(pages.sparkSession)
-    src = pages_of(pages, requests, BOOKS, "detail")
+    src = parse_candidates(pages, requests, BOOKS, "detail")
     return src.mapInArrow(parse_detail_batches, DETAIL_SCHEMA).dropDuplicates(["page_id"])
 
 
@@ -225,6 +239,29 @@ def collect_books(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return complete_columns(cards.join(details, ["crawl_id", "url"], "left"), RAW_BOOK_COLUMNS)
 
 
+def detail_gaps(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Cards of book crawls that asked for details but got none: the card
+    has no link, its detail page was never stored, came back without a body,
+    or holds no attribute table. One row per card with the reason."""
+    book_requests = requests.where((F.col("source") == BOOKS) & F.col("with_details"))
+    parsed = parsed_list_pages(pages, book_requests, BOOKS)
+    kept = kept_pages(book_requests, {BOOKS: parsed}).select("crawl_id", "page")
+    cards = (card_rows(parsed, BOOKS).join(kept, ["crawl_id", "page"], "left_semi")
+             .select("crawl_id", "page", "position", "url"))
+    stored = (pages.where(F.col("kind") == "detail")
+              .groupBy("crawl_id", "url")
+              .agg(F.max(F.col("html").isNotNull()).alias("_has_body"),
+                   F.max("status").alias("status")))
+    found = book_details(pages, book_requests).select("crawl_id", "url", F.lit(True).alias("_ok"))
+    j = cards.join(stored, ["crawl_id", "url"], "left").join(found, ["crawl_id", "url"], "left")
+    reason = (F.when(F.col("url") == "", F.lit("no_link"))
+              .when(F.col("_has_body").isNull(), F.lit("not_stored"))
+              .when(~F.col("_has_body"), F.lit("no_body"))
+              .when(F.col("_ok").isNull(), F.lit("no_table")))
+    return (j.select("crawl_id", "page", "position", "url", "status", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def crawl_spans(pages: DataFrame) -> DataFrame:
     """Seconds between a crawl's first and last stored fetch, to 0.1 s."""
     span = F.col("_last").cast("double") - F.col("_first").cast("double")

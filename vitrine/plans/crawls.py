@@ -65,6 +65,12 @@ def crawl_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return X.coverage(requests, kept, X.collect_books(pages, requests))
 
 
+def detail_fetch_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Book cards of detail-enabled crawls that received no details, with
+    the reason (no link, page not stored, no body, no attribute table)."""
+    return X.detail_gaps(*_inputs(spark, folder))
+
+
 def run_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Per crawl: the number of rows left after cleaning its collected rows."""
     veh = C.clean_vehicles(X.collect_vehicles(pages, requests))
