@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.quantiles import exact_quantiles
+
 HIST_BINS = 30
 DENSITY_POINTS = 200
 WHISKER_IQR = 1.5
@@ -150,18 +152,20 @@ def _whiskers(rows: DataFrame, group: str, value: str, quart: DataFrame) -> Data
 
 def box_stats(df: DataFrame, group: str, value: str, approx: bool = False) -> DataFrame:
     """Quartiles (linear interpolation at p * (n - 1)) and whiskers per group,
-    over rows where both columns are non-NULL. ``approx`` uses a quantile
-    sketch instead of holding each group's distinct values."""
+    over rows where both columns are non-NULL. The exact quartiles come from
+    distributed rank arithmetic (no group is gathered in one task);
+    ``approx`` uses a quantile sketch instead."""
     rows = df.select(group, F.col(value).cast("double").alias(value)).where(
         F.col(group).isNotNull() & F.col(value).isNotNull())
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     if approx:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
         q = F.percentile_approx(value, probs, APPROX_ACCURACY)
+        quart = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("books"), q.alias("_q"))
+                 .select(group, "books", F.col("_q")[0].alias("q1"),
+                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
     else:
-        q = F.percentile(value, probs)
-    quart = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("books"), q.alias("_q"))
-             .select(group, "books", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
+        quart = exact_quantiles(rows, [group], value, [0.25, 0.5, 0.75],
+                                ["q1", "median", "q3"], count_name="books")
     return _whiskers(rows, group, value, quart)
 
 
@@ -176,12 +180,10 @@ def box_outliers(df: DataFrame, group: str, value: str, keys: list[str],
             .select(*keys, group, value))
 
 
-def median(c: str, approx: bool = False) -> Column:
-    """Exact median (mean of the two middle values for an even count) or a
-    sketch-based one within the sketch's rank accuracy."""
-    if approx:
-        return F.percentile_approx(F.col(c).cast("double"), F.lit(0.5), APPROX_ACCURACY).cast("double")
-    return F.median(F.col(c).cast("double"))
+def median(c: str) -> Column:
+    """Sketch-based median within the sketch's rank accuracy; exact medians
+    use ``exact_quantiles``."""
+    return F.percentile_approx(F.col(c).cast("double"), F.lit(0.5), APPROX_ACCURACY).cast("double")
 
 
 def share_by(df: DataFrame, column: str, null_label: str, count_name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from vitrine.functions.text import GEARBOX_UNKNOWN
 from vitrine.operators import clean as C
 from vitrine.operators import stats as S
 from vitrine.operators.ids import stamp_ids
+from vitrine.operators.quantiles import exact_quantiles
 from vitrine.plans.sqlparts import digits_long_sql, squish_sql, strip_sql
 from vitrine.sources import tables
 
@@ -46,13 +47,25 @@ def stamp_vehicle_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Ad count, median price, median mileage (no range filter) and the
-    number of distinct brands ('' counts as a brand)."""
-    return clean.agg(
-        F.count(F.lit(1)).alias("ads"),
-        S.median("price", approx).alias("median_price"),
-        S.median("mileage", approx).alias("median_mileage"),
-        F.count_distinct("brand").alias("brands"),
-    )
+    number of distinct brands ('' counts as a brand).
+
+    The exact medians of both columns come from one pass of distributed rank
+    arithmetic over the two stacked columns. The counts and the medians are
+    one-row tables folded together by a union and one aggregation (no join);
+    both branches reuse the cleaning's exchange.
+    """
+    counts = [F.count(F.lit(1)).alias("ads"), F.count_distinct("brand").alias("brands")]
+    if approx:
+        return clean.agg(counts[0], S.median("price").alias("median_price"),
+                         S.median("mileage").alias("median_mileage"), counts[1])
+    stacked = clean.select(F.inline(F.array(
+        F.struct(F.lit("price").alias("_m"), F.col("price").cast("double").alias("_x")),
+        F.struct(F.lit("mileage").alias("_m"), F.col("mileage").cast("double").alias("_x")))))
+    med = exact_quantiles(stacked, ["_m"], "_x", [0.5], ["_med"])
+    meds = med.agg(F.max(F.when(F.col("_m") == "price", F.col("_med"))).alias("median_price"),
+                   F.max(F.when(F.col("_m") == "mileage", F.col("_med"))).alias("median_mileage"))
+    both = clean.agg(*counts).unionByName(meds, allowMissingColumns=True)
+    return both.agg(*(F.max(c).alias(c) for c in ("ads", "median_price", "median_mileage", "brands")))
 
 
 def vehicle_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +103,12 @@ def median_price_by_top_brands(clean: DataFrame, n: int = 10, approx: bool = Fal
     priced = clean.where(F.col("brand").isNotNull() & F.col("price").isNotNull())
     top = S.top_n(priced, "brand", n, "ads").select("brand")
     rows = priced.join(F.broadcast(top), "brand", "left_semi")
-    med = rows.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("ads"),
-        (S.median("price", approx) / 1_000_000).alias("median_price_m"))
+    if approx:
+        med = rows.groupBy("brand").agg(F.count(F.lit(1)).alias("ads"),
+                                        (S.median("price") / 1_000_000).alias("median_price_m"))
+    else:
+        med = exact_quantiles(rows, ["brand"], "price", [0.5], ["_m"], count_name="ads") \
+            .select("brand", "ads", (F.col("_m") / 1_000_000).alias("median_price_m"))
     rank = F.row_number().over(Window.orderBy(F.desc("median_price_m"), F.asc("brand")))
     return med.select(rank.cast("long").alias("rank"), "brand", "ads", "median_price_m")
 
@@ -138,8 +154,8 @@ def brand_year_prices(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
     rows = clean.where(F.col("brand").isNotNull() & F.col("year").isNotNull()
                        & F.col("price").isNotNull())
-    return rows.groupBy("brand", "year").agg(F.count(F.lit(1)).alias("ads"),
-                                             S.median("price").alias("median_price"))
+    return exact_quantiles(rows, ["brand", "year"], "price", [0.5], ["median_price"],
+                           count_name="ads")
 
 
 def report_tables(clean: DataFrame, brands: list[str] | None = None) -> dict[str, DataFrame]:
