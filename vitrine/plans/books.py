@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import clean as C
 from vitrine.operators import stats as S
 from vitrine.plans.sqlparts import decimal_sql, digits_long_sql, squish_sql, strip_sql
+from vitrine.session import checkpoint_root
 from vitrine.sources import tables
 
 # Facet choice used by the category-filtered dashboard queries.
@@ -111,6 +112,7 @@ def book_report(spark: SparkSession, folder: str, categories: list[str] | None =
     chosen = DEFAULT_CATEGORIES if categories is None else categories
     # Every chart reads the filtered rows: materialise them once in the
     # shared checkpoint folder instead of re-running the cleaning per chart.
+    checkpoint_root(spark)
     rows = S.facet_filter(_clean(spark, folder), "category", chosen).checkpoint(eager=True)
     t = report_tables(rows)
     return long_report({

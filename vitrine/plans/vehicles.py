@@ -17,6 +17,7 @@ from vitrine.operators import stats as S
 from vitrine.operators.ids import stamp_ids
 from vitrine.operators.quantiles import exact_quantiles
 from vitrine.plans.sqlparts import digits_long_sql, squish_sql, strip_sql
+from vitrine.session import checkpoint_root
 from vitrine.sources import tables
 
 # Facet choice used by the brand-filtered dashboard queries.
@@ -182,6 +183,7 @@ def vehicle_report(spark: SparkSession, folder: str, brands: list[str] | None =
     chosen = DEFAULT_BRANDS if brands is None else brands
     # Every chart reads the filtered rows: materialise them once in the
     # shared checkpoint folder instead of re-running the cleaning per chart.
+    checkpoint_root(spark)
     rows = S.facet_filter(_clean(spark, folder), "brand", chosen).checkpoint(eager=True)
     t = report_tables(rows)
     return long_report({
