@@ -45,3 +45,12 @@ def test_parsed_pages_shuffle_without_html(spark, data_root):
     plan = _plan(parsed)
     after_parse = plan.split("MapInArrow")[0]
     assert "html" not in after_parse
+
+
+def test_exact_quantiles_never_gather_a_group(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for df in (vehicles.vehicle_kpis(spark, folder), vehicles.median_price_top_brands(spark, folder),
+               vehicles.brand_year_prices(spark, folder), books.box_stats(spark, folder)):
+        plan = _plan(df)
+        assert "percentile(" not in plan and "median(" not in plan, plan
+        assert "rangepartitioning" in plan, plan
