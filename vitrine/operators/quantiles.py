@@ -42,8 +42,12 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     rows = rows.where(F.col("_v").isNotNull())
 
     counts = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The running-count window needs each range partition whole in one task;
+    # range-partitioning on the partition id keeps them apart (hashing it
+    # could put two in one task) and already satisfies the window.
     ranged = (counts.repartitionByRange(n_parts, *keys, "_v")
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())
+              .repartitionByRange(n_parts, "_part"))
     running = Window.partitionBy("_part").orderBy(*keys, "_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_run", F.sum("_c").over(running))
