@@ -10,7 +10,8 @@ rank arithmetic over a distributed, globally sorted table of value counts:
    inside each partition; the per-partition totals (one row per partition)
    give each partition's offset, so every (group, value) gets its global
    cumulative count ``end``;
-3. per group: ``start`` (rows of all earlier groups) and ``n``;
+3. per group: ``start`` (rows of all earlier groups) and ``n``, from a
+   per-(partition, group) summary of at most partitions + groups rows;
 4. the value at 0-based rank ``k`` of a group is the smallest value whose
    ``end`` exceeds ``start + k`` -- a min() aggregation that combines
    map-side, so a hot group never meets in one task before the last step.
@@ -51,16 +52,22 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     running = Window.partitionBy("_part").orderBy(*keys, "_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_run", F.sum("_c").over(running))
+    # Per (partition, group): rows before the group's first value in the
+    # partition, and its rows there. A partition holds a contiguous key
+    # range, so this table has at most partitions + groups rows, and it is
+    # aggregated where ``local`` already lies (no exchange).
+    per_part = local.groupBy("_part", *keys).agg(
+        F.min(F.col("_run") - F.col("_c")).alias("_first"), F.sum("_c").alias("_pc"))
     # One row per partition: a table bounded by the partition count.
-    totals = local.groupBy("_part").agg(F.sum("_c").alias("_tot"))
+    totals = per_part.groupBy("_part").agg(F.sum("_pc").alias("_tot"))
     offsets = totals.select("_part", F.coalesce(
         F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
     ranked = (local.join(F.broadcast(offsets), "_part")
               .select(*keys, "_v", "_c", (F.col("_run") + F.col("_off")).alias("_end")))
 
-    bounds = ranked.groupBy(*keys).agg(F.min(F.col("_end") - F.col("_c")).alias("_start"),
-                                       F.sum("_c").alias("_n"))
+    bounds = (per_part.join(F.broadcast(offsets), "_part").groupBy(*keys)
+              .agg(F.min(F.col("_first") + F.col("_off")).alias("_start"), F.sum("_pc").alias("_n")))
     # One row per group; adaptive execution broadcasts it when small and
     # splits a hot group's side of the join when large.
     b = bounds.select(*(F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)), "_start", "_n")
