@@ -130,20 +130,27 @@ def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose whole sets reach the threshold, after the suffix filter."""
-    narrow = sets.select("id", "n_shingles", "ranges")
+def _side(pairs: DataFrame, table: DataFrame, k: str) -> DataFrame:
+    return pairs.join(table.select(F.col("id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in table.columns if c != "id")), k)
 
-    def side(of, table, k):
-        return of.join(table.select(F.col("id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in table.columns if c != "id")), k)
 
+def _plausible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs that the suffix filter leaves."""
     common = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    enough = f">= {percent} * (n_shingles_a + n_shingles_b)"
-    left = side(side(pairs, narrow, "a"), narrow, "b").withColumn("most", common).where(f"{100 + percent} * most {enough}")
-    whole = side(side(left.select("a", "b"), sets.select("id", "n_shingles", "shingles"), "a"),
-                 sets.select("id", "n_shingles", "shingles"), "b")
-    return (whole.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
-            .where(f"{100 + percent} * common {enough}").select(F.col("a").alias("u"), F.col("b").alias("v")))
+    narrow = signatures.select("id", "n_shingles", "ranges")
+    return (_side(_side(pairs, narrow, "a"), narrow, "b").withColumn("common", common)
+            .where(f"{100 + percent} * common >= {percent} * (n_shingles_a + n_shingles_b)").select("a", "b"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs whose whole sets reach the threshold. Only texts that stand in a
+    pair are read."""
+    pairs = scratch.keep(pairs)
+    ids = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = scratch.keep(with_ids(docs, ids).mapInArrow(_sets(size), "id long, shingles array<long>"))
+    return (_side(_side(pairs, sets, "a"), sets, "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+            .where(f"{100 + percent} * common >= {percent} * (size(shingles_a) + size(shingles_b))")
+            .select(F.col("a").alias("u"), F.col("b").alias("v")))
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -168,22 +175,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("representative"))
     membership = scratch.keep(signed.select("id", "n_shingles", "digest").join(members, "digest", "left")
                               .select("id", "n_shingles", F.coalesce("representative", "id").alias("representative")))
-    distinct = signed.where("n_shingles > 0").join(
-        membership.where("id = representative").select("id"), "id", "left_semi")
+    distinct = scratch.keep(signed.where("n_shingles > 0").join(
+        membership.where("id = representative").select("id"), "id", "left_semi").drop("digest"))
+    scratch.drop(signed)
 
     # Prefix n-grams that two or more sets share, with one text of each as its head.
-    entry = F.struct("id", F.col("n_shingles").alias("n"), "at")
-    entries = distinct.select("id", "n_shingles", F.posexplode("prefix").alias("at", "token"))
-    heads = (entries.groupBy("token").agg(F.min(entry).alias("head"), F.count("*").alias("n"))
-             .where("n > 1").select("token", "head"))
+    entries = distinct.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
+    heads = (entries.groupBy("token").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+             .where("head < last").select("token", "head"))
     shared = scratch.keep(entries.join(heads, "token"))
-    needed = scratch.keep(shared.select("id").distinct())
-    sets = scratch.keep(with_ids(docs, needed).mapInArrow(_sets(size), "id long, shingles array<long>")
-                        .join(distinct.select("id", "n_shingles", "ranges"), "id"))
-
-    first = _filtered(shared.where("id <> head.id").selectExpr(
-        "id a", "n_shingles n_a", "at at_a", "head.id b", "head.n n_b", "head.at at_b"), percent)
-    links = scratch.keep(_verified(first, sets, percent))
+    head = shared.where("id = head").selectExpr("token", "id b", "n n_b", "at at_b")
+    first = _filtered(shared.where("id <> head").selectExpr("token", "id a", "n n_a", "at at_a").join(head, "token"), percent)
+    links = scratch.keep(_verified(_plausible(first, distinct, percent), docs, size, percent, scratch))
     joined = scratch.keep(components(links, scratch))
 
     # Texts of one n-gram that are still apart are compared with each other.
@@ -191,10 +194,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                           .withColumn("component", F.coalesce("component", "id")))
     apart = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     open_entries = placed.join(apart.select("token"), "token", "left_semi")
-    left, right = (open_entries.select("token", F.col("id").alias(k), F.col("n_shingles").alias(f"n_{k}"),
+    left, right = (open_entries.select("token", F.col("id").alias(k), F.col("n").alias(f"n_{k}"),
                                        F.col("at").alias(f"at_{k}"), F.col("component").alias(f"c_{k}")) for k in "ab")
     rest = _filtered(left.join(right, "token").where("c_a < c_b"), percent)
-    more = _verified(rest.join(first_pairs(shared), ["a", "b"], "left_anti"), sets, percent)
+    more = _verified(_plausible(rest.join(first_pairs(shared), ["a", "b"], "left_anti"), distinct, percent), docs, size, percent, scratch)
     linked = components(joined.selectExpr("node u", "component v").unionByName(more), scratch)
     return scratch.result(
         membership.join(linked.withColumnRenamed("node", "representative"), "representative", "left")
@@ -203,5 +206,4 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def first_pairs(shared: DataFrame) -> DataFrame:
     """Pairs already compared: each text with the head of its n-gram."""
-    return shared.where("id <> head.id").select(
-        F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct()
+    return shared.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
