@@ -10,9 +10,10 @@ threshold. The join is exact and never lists the pairs inside a group:
 3. Candidates pass length and positional filters and a suffix filter (the
    counts of n-grams by hash range bound the overlap), then each pair is
    verified once on the whole sets.
-4. Prefix n-grams with many texts are first linked to one text of theirs. Only
-   texts that are not yet connected are compared with each other afterwards,
-   so a large group of near copies costs one comparison per text.
+4. The texts that share a prefix n-gram are first compared with one of them, a
+   few times with another one. Only texts that are still not connected are
+   compared with each other afterwards, so a large group of near copies costs
+   a few comparisons per text.
 
 Rarity comes from a fixed-size table of counters over all documents. It only
 ranks the n-grams: a shared counter can cost time but never a link.
@@ -37,7 +38,8 @@ from vitrine.session import ship_package
 
 COUNTER_BITS = 20
 SLICES = 64
-RANGES = 16
+RANGES = 64
+HEAD_ROUNDS = 3
 MAX_BROADCAST_IDS = 1_000_000
 
 SIGNATURE = ("id long, n_shingles long, digest binary, prefix array<long>, ranges array<int>")
@@ -95,7 +97,7 @@ def _signatures(size: int, percent: int, rarity):
             for found in shingle_sets(batch.column(1), size):
                 n.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                ranges.append(np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=RANGES).astype(np.int32))
+                ranges.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32))
                 order = np.argsort(classes[_slots(found)], kind="stable")
                 length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 prefixes.append(found[order[:length]].view(np.int64))
@@ -145,12 +147,14 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFra
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs whose whole sets reach the threshold. Only texts that stand in a
     pair are read."""
-    pairs = scratch.keep(pairs)
     ids = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = scratch.keep(with_ids(docs, ids).mapInArrow(_sets(size), "id long, shingles array<long>"))
-    return (_side(_side(pairs, sets, "a"), sets, "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
-            .where(f"{100 + percent} * common >= {percent} * (size(shingles_a) + size(shingles_b))")
-            .select(F.col("a").alias("u"), F.col("b").alias("v")))
+    links = scratch.keep(
+        _side(_side(pairs, sets, "a"), sets, "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+        .where(f"{100 + percent} * common >= {percent} * (size(shingles_a) + size(shingles_b))")
+        .select(F.col("a").alias("u"), F.col("b").alias("v")))
+    scratch.drop(ids, sets)
+    return links
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -179,31 +183,38 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         membership.where("id = representative").select("id"), "id", "left_semi").drop("digest"))
     scratch.drop(signed)
 
-    # Prefix n-grams that two or more sets share, with one text of each as its head.
+    # Prefix n-grams that two or more sets share.
     entries = distinct.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
-    heads = (entries.groupBy("token").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-             .where("head < last").select("token", "head"))
-    shared = scratch.keep(entries.join(heads, "token"))
-    head = shared.where("id = head").selectExpr("token", "id b", "n n_b", "at at_b")
-    first = _filtered(shared.where("id <> head").selectExpr("token", "id a", "n n_a", "at at_a").join(head, "token"), percent)
-    links = scratch.keep(_verified(_plausible(first, distinct, percent), docs, size, percent, scratch))
-    joined = scratch.keep(components(links, scratch))
-
-    # Texts of one n-gram that are still apart are compared with each other.
-    placed = scratch.keep(shared.drop("head").join(joined.withColumnRenamed("node", "id"), "id", "left")
-                          .withColumn("component", F.coalesce("component", "id")))
-    apart = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_entries = placed.join(apart.select("token"), "token", "left_semi")
-    left, right = (open_entries.select("token", F.col("id").alias(k), F.col("n").alias(f"n_{k}"),
-                                       F.col("at").alias(f"at_{k}"), F.col("component").alias(f"c_{k}")) for k in "ab")
-    rest = _filtered(left.join(right, "token").where("c_a < c_b"), percent)
-    more = _verified(_plausible(rest.join(first_pairs(shared), ["a", "b"], "left_anti"), distinct, percent), docs, size, percent, scratch)
-    linked = components(joined.selectExpr("node u", "component v").unionByName(more), scratch)
+    common = (entries.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").select("token"))
+    shared = scratch.keep(entries.join(common, "token"))
+
+    joined, compared = None, None
+    for round_ in range(HEAD_ROUNDS + 1):
+        placed = shared.withColumn("component", F.col("id"))
+        if joined is not None:
+            placed = (shared.join(joined.withColumnRenamed("node", "id"), "id", "left")
+                      .withColumn("component", F.coalesce("component", "id")))
+        placed = scratch.keep(placed)
+        some = F.struct(F.xxhash64("id", F.lit(round_)), "id")
+        apart = (placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.min(some).alias("head"))
+                 .where("c < d").select("token", F.col("head.id").alias("head")))
+        open_ = placed.join(apart, "token")
+        left, right = (open_.select("token", F.col("head").alias(f"head_{k}"), F.col("id").alias(k), F.col("n").alias(f"n_{k}"),
+                                    F.col("at").alias(f"at_{k}"), F.col("component").alias(f"c_{k}")) for k in "ab")
+        if round_ < HEAD_ROUNDS:
+            pairs = left.join(right.where("b = head_b"), "token").where("c_a <> c_b")
+        else:
+            pairs = left.join(right, "token").where("c_a < c_b")
+        pairs = _filtered(pairs, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = scratch.keep(_plausible(pairs, distinct, percent))
+        links = _verified(pairs, docs, size, percent, scratch)
+        edges = links if joined is None else links.unionByName(joined.selectExpr("node u", "component v"))
+        joined = scratch.keep(components(edges, scratch))
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        scratch.drop(placed)
     return scratch.result(
-        membership.join(linked.withColumnRenamed("node", "representative"), "representative", "left")
+        membership.join(joined.withColumnRenamed("node", "representative"), "representative", "left")
         .select("id", "n_shingles", "representative", F.coalesce("component", "representative").alias("component_id")))
-
-
-def first_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs already compared: each text with the head of its n-gram."""
-    return shared.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
