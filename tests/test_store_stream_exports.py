@@ -160,3 +160,29 @@ def test_lookup_join_salts_a_hot_key(spark):
     assert got.count() == 5000
     firsts = {r.a: r.first for r in got.select("a", "first").distinct().collect()}
     assert firsts["hot"] == 1 and firsts["k0"] == 0
+
+
+def test_row_ids_have_no_gap_in_a_large_table_with_other_columns(spark, scratch):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id % 7 crawl_id", "id div 7 page", "xxhash64(id) position", "repeat(cast(id as string), 5) title")
+    stamp_ids(rows, ["crawl_id", "page", "position"]).write.parquet(f"{scratch}/t")
+    got = spark.read.parquet(f"{scratch}/t")
+    n, distinct, least, most = got.selectExpr("count(*)", "count(distinct id)", "min(id)", "max(id)").first()
+    assert (n, distinct, least, most) == (200_000, 200_000, 1, 200_000)
+
+
+def test_streams_read_a_table_of_several_files(spark, data_root, scratch):
+    from vitrine.plans import feedback
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/feedback_responses.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/feedback_responses.parquet")
+    for folder in (scratch, f"{data_root}/sf0.001"):
+        streamed = feedback.score_responses_stream(spark, folder).collect()
+        assert sorted(map(str, streamed)) == sorted(map(str, feedback.score_responses(spark, folder).collect()))
+
+
+def test_a_long_cell_keeps_its_file():
+    from vitrine.sources.exports import _csv_records
+
+    header, rows = _csv_records("a,b\n1," + "x" * 300_000 + "\n")
+    assert header == ["a", "b"] and len(rows[0][1]) == 300_000

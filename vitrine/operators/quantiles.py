@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
                     names: list[str], count_name: str | None = None,
@@ -51,7 +53,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
               .repartitionByRange(n_parts, "_part"))
     running = Window.partitionBy("_part").orderBy(*keys, "_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_run", F.sum("_c").over(running))
+    # Written once: another reading of the plan could cut the ranges elsewhere.
+    checkpoint_root(df.sparkSession)
+    local = ranged.withColumn("_run", F.sum("_c").over(running)).checkpoint(eager=True)
     # Per (partition, group): rows before the group's first value in the
     # partition, and its rows there. A partition holds a contiguous key
     # range, so this table has at most partitions + groups rows, and it is

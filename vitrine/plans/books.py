@@ -107,13 +107,13 @@ def report_tables(clean: DataFrame, categories: list[str] | None = None) -> dict
 
 
 def book_report(spark: SparkSession, folder: str, categories: list[str] | None = None) -> DataFrame:
-    """All book dashboard tables in one long table (chart, row, label, measure, value)."""
+    """All book dashboard tables in one long table (chart, row, label, measure, value),
+    over all books or those of the chosen categories."""
     from vitrine.plans.report import long_report
-    chosen = DEFAULT_CATEGORIES if categories is None else categories
     # Every chart reads the filtered rows: materialise them once in the
     # shared checkpoint folder instead of re-running the cleaning per chart.
     checkpoint_root(spark)
-    rows = S.facet_filter(_clean(spark, folder), "category", chosen).checkpoint(eager=True)
+    rows = S.facet_filter(_clean(spark, folder), "category", categories).checkpoint(eager=True)
     t = report_tables(rows)
     return long_report({
         "kpis": (t["kpis"], None, None, ["books", "mean_price", "mean_rating", "in_stock"]),

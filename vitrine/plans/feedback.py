@@ -35,9 +35,15 @@ def _stream_to_table(spark: SparkSession, folder: str, build, purpose: str) -> D
     src = table_path(folder, "feedback_responses")
     schema = spark.read.parquet(src).schema
     work = new_work_dir(spark, purpose)
-    result = build(STREAM.response_stream(spark, folder, schema, "feedback_responses.parquet"))
+    # A folder is watched for its part files, a single file among its neighbours by name.
+    place = spark._jvm.org.apache.hadoop.fs.Path(src)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        stream = STREAM.response_stream(spark, src, schema)
+    else:
+        stream = STREAM.response_stream(spark, folder, schema, place.getName())
+    result = build(stream)
     STREAM.run_until_caught_up(result, f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.schema(result.schema).parquet(f"{work}/table")
 
 
 def score_responses_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,13 +178,13 @@ def report_tables(clean: DataFrame, brands: list[str] | None = None) -> dict[str
 
 
 def vehicle_report(spark: SparkSession, folder: str, brands: list[str] | None = None) -> DataFrame:
-    """All dashboard tables in one long table (chart, row, label, measure, value)."""
+    """All dashboard tables in one long table (chart, row, label, measure, value),
+    over all ads or those of the chosen brands."""
     from vitrine.plans.report import long_report
-    chosen = DEFAULT_BRANDS if brands is None else brands
     # Every chart reads the filtered rows: materialise them once in the
     # shared checkpoint folder instead of re-running the cleaning per chart.
     checkpoint_root(spark)
-    rows = S.facet_filter(_clean(spark, folder), "brand", chosen).checkpoint(eager=True)
+    rows = S.facet_filter(_clean(spark, folder), "brand", brands).checkpoint(eager=True)
     t = report_tables(rows)
     return long_report({
         "kpis": (t["kpis"], None, None, ["ads", "median_price", "median_mileage", "brands"]),

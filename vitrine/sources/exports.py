@@ -36,6 +36,7 @@ def files_in(files: DataFrame, folder: str, extensions: tuple[str, ...]) -> Data
 
 def _csv_records(text: str):
     """Header-driven CSV records as (header, rows)."""
+    csv.field_size_limit(1 << 31)  # a cell may be as long as its file
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:
         return [], []
@@ -119,7 +120,7 @@ def parse_batches(batches):
                 header, records = parse_file(path, content or b"")
             except (UnicodeDecodeError, ValueError, csv.Error) as e:
                 yield batch([{"path": path, "record": 0, "cells": None, "rows": None,
-                              "columns": None, "error": f"{type(e).__name__}: {e}"[:500]}])
+                              "columns": None, "error": f"{type(e).__name__}: {e}"}])
                 continue
             yield batch([{"path": path, "record": 0, "cells": None, "rows": len(records),
                           "columns": len(header), "error": None}])
