@@ -144,3 +144,21 @@ def test_frontier_and_stop_rule(spark):
     kept = sorted((r["crawl_id"], r["page"], r["cards"]) for r in
                   X.kept_pages(reqs, {"vehicules": X.parsed_list_pages(pages, reqs, "vehicules")}).collect())
     assert kept == [(1, 1, 20), (1, 2, 20), (2, 3, 5)]
+
+
+def test_linked_fields_of_a_page_that_was_not_stored_are_null(spark):
+    import json
+
+    from vitrine.operators.spec import extract_by_spec
+
+    site = "https://books.example/"
+    spec = {"_id": "s", "startUrl": [site + "list"], "selectors": [
+        {"id": "card", "type": "SelectorElement", "parentSelectors": ["_root"], "selector": "article", "multiple": True},
+        {"id": "link", "type": "SelectorLink", "parentSelectors": ["card"], "selector": "a", "multiple": False},
+        {"id": "kind", "type": "SelectorText", "parentSelectors": ["link"], "selector": "b", "multiple": False}]}
+    cards = '<article><a href="one">1</a></article><article><a href="two">2</a></article>'
+    pages = spark.createDataFrame([(1, 1, site + "list", cards), (2, 1, site + "one", "<b>Travel</b>")],
+                                  "page_id long, crawl_id long, url string, html string")
+    specs = spark.createDataFrame([("s", json.dumps(spec))], "spec_id string, spec string")
+    rows = extract_by_spec(specs, pages).where("field = 'kind'").select("record", "item", "value").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, "Travel"), (2, 1, None)]

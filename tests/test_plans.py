@@ -2,6 +2,8 @@
 projections reach the Parquet scan, keep-first dedupe trims before its
 shuffle, and extraction never shuffles page bodies."""
 
+import re
+
 from vitrine.operators import crawl as X
 from vitrine.plans import books, vehicles
 from vitrine.sources import tables
@@ -53,4 +55,5 @@ def test_exact_quantiles_never_gather_a_group(spark, data_root):
                vehicles.brand_year_prices(spark, folder), books.box_stats(spark, folder)):
         plan = _plan(df)
         assert "percentile(" not in plan and "median(" not in plan, plan
-        assert "rangepartitioning" in plan, plan
+        # Values are ranked inside a bucket, never over a whole group.
+        assert re.search(r"windowspecdefinition\([^()]*_b#\d+L?, _v#", plan), plan

@@ -186,3 +186,21 @@ def test_a_long_cell_keeps_its_file():
 
     header, rows = _csv_records("a,b\n1," + "x" * 300_000 + "\n")
     assert header == ["a", "b"] and len(rows[0][1]) == 300_000
+
+
+def test_records_end_only_at_line_feeds():
+    from vitrine.sources.exports import _csv_records
+
+    assert _csv_records('a,b\r\n1\r2,"x\ry"\r\n3,4\n') == (["a", "b"], [["1\r2", "x\ry"], ["3", "4"]])
+
+
+def test_json_exports_are_an_array_or_lines_of_objects():
+    # Made-up files: one object over several lines and NaN are not accepted.
+    import pytest
+
+    from vitrine.sources.exports import parse_file
+
+    for bad in (b'{\n"a": 1\n}', b'[{"a": NaN}]', b'[1]', b""):
+        with pytest.raises(ValueError):
+            parse_file("x.json", bad)
+    assert parse_file("x.json", b'{"a": {"n": 5.0, "t": ["5", null, true]}}')[1] == [[("a", '{"n":5.0,"t":["5",null,true]}')]]

@@ -1,11 +1,11 @@
 """Crawl jobs over stored pages: page frontier, stop rule, card and detail
 extraction, and the raw tables a crawl produces.
 
-Stored pages are parsed once each inside ``mapInArrow`` tasks (the only
-Python stage of the pipeline); everything before (filtering the page table,
-joining crawl requests) and after (deduplication, stop rule, joins with
-detail pages, cleaning) is planned by Spark. The HTML column is dropped right
-after parsing, so no shuffle ever moves page bodies.
+Stored pages are parsed inside ``mapInArrow`` tasks (the only Python stage of
+the pipeline); everything before (filtering the page table, joining crawl
+requests) and after (deduplication, stop rule, joins with detail pages,
+cleaning) is planned by Spark. Jobs that read parsed list pages twice write
+them to the shared checkpoint folder, so each page is parsed once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
-from vitrine.session import ship_package
+from vitrine.session import checkpoint_root, ship_package
 
 BOOKS, VEHICLES = "livres", "vehicules"
 
@@ -148,6 +148,12 @@ def parsed_list_pages(pages: DataFrame, requests: DataFrame, source: str) -> Dat
     return parsed.dropDuplicates(["page_id"])
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Parsed pages, written to the shared checkpoint folder."""
+    checkpoint_root(parsed.sparkSession)
+    return parsed.checkpoint()
+
+
 def parsed_detail_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each stored book detail page holding an attribute table, once."""
     ship_package(pages.sparkSession)
@@ -220,23 +226,29 @@ def kept_pages(requests: DataFrame, parsed: dict[str, DataFrame]) -> DataFrame:
 def collect_vehicles(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw ad rows of the pages each ad crawl keeps."""
     veh_requests = requests.where(F.col("source") == VEHICLES)
-    parsed = parsed_list_pages(pages, veh_requests, VEHICLES)
+    parsed = parsed_once(parsed_list_pages(pages, veh_requests, VEHICLES))
     kept = kept_pages(veh_requests, {VEHICLES: parsed}).select("crawl_id", "page")
     cards = card_rows(parsed, VEHICLES).join(kept, ["crawl_id", "page"], "left_semi")
     return complete_columns(cards, VEHICLE_CARD_COLUMNS)
 
 
-def collect_books(pages: DataFrame, requests: DataFrame) -> DataFrame:
+def collect_books(pages: DataFrame, requests: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Raw book rows of the pages each book crawl keeps, with the detail
-    fields of the book's detail page when the request asked for details."""
+    fields of the book's detail page when the request asked for details.
+    ``parsed`` takes list pages that the caller has parsed already."""
     book_requests = requests.where(F.col("source") == BOOKS)
-    parsed = parsed_list_pages(pages, book_requests, BOOKS)
+    if parsed is None:
+        parsed = parsed_once(parsed_list_pages(pages, book_requests, BOOKS))
     kept = kept_pages(book_requests, {BOOKS: parsed}).select("crawl_id", "page")
     cards = card_rows(parsed, BOOKS).join(kept, ["crawl_id", "page"], "left_semi")
     wanted = book_requests.where(F.col("with_details")).select("crawl_id")
     details = (book_details(pages, book_requests).join(wanted, "crawl_id", "left_semi")
                .select("crawl_id", "url", *DETAIL_FIELDS))
-    return complete_columns(cards.join(details, ["crawl_id", "url"], "left"), RAW_BOOK_COLUMNS)
+    # A card without a link has no detail page; a NULL key keeps all of them
+    # from meeting in one task.
+    details = details.select(F.col("crawl_id").alias("_crawl"), F.col("url").alias("_url"), *DETAIL_FIELDS)
+    same = (F.nullif("url", F.lit("")) == F.col("_url")) & (F.col("crawl_id") == F.col("_crawl"))
+    return complete_columns(cards.join(details, same, "left"), RAW_BOOK_COLUMNS)
 
 
 def detail_gaps(pages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -244,7 +256,7 @@ def detail_gaps(pages: DataFrame, requests: DataFrame) -> DataFrame:
     has no link, its detail page was never stored, came back without a body,
     or holds no attribute table. One row per card with the reason."""
     book_requests = requests.where((F.col("source") == BOOKS) & F.col("with_details"))
-    parsed = parsed_list_pages(pages, book_requests, BOOKS)
+    parsed = parsed_once(parsed_list_pages(pages, book_requests, BOOKS))
     kept = kept_pages(book_requests, {BOOKS: parsed}).select("crawl_id", "page")
     cards = (card_rows(parsed, BOOKS).join(kept, ["crawl_id", "page"], "left_semi")
              .select("crawl_id", "page", "position", "url"))

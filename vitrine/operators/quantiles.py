@@ -1,94 +1,108 @@
-"""Exact percentiles per group without holding a group in one task.
+"""Percentiles per group without holding a group in one task.
 
 Spark's ``percentile`` / ``median`` aggregates merge each group's value map in
 a single task, so one hot group (a brand holding a third of all ads) puts all
-of its distinct values on one executor. Here the exact answer comes from
-rank arithmetic over a distributed, globally sorted table of value counts:
-
-1. count rows per (group, value) -- a map-side combined aggregation;
-2. range-partition that table on (group, value) and take a running count
-   inside each partition; the per-partition totals (one row per partition)
-   give each partition's offset, so every (group, value) gets its global
-   cumulative count ``end``;
-3. per group: ``start`` (rows of all earlier groups) and ``n``, from a
-   per-(partition, group) summary of at most partitions + groups rows;
-4. the value at 0-based rank ``k`` of a group is the smallest value whose
-   ``end`` exceeds ``start + k`` -- a min() aggregation that combines
-   map-side, so a hot group never meets in one task before the last step.
-
-Interpolation follows Spark's ``percentile``: position p * (n - 1) between
-its floor and ceiling ranks. Everything stays in built-in, codegen'd
-expressions.
+of its distinct values on one executor. Here values are counted first, in
+buckets so narrow that the values of one differ by less than 0.4 %:
+
+1. Running counts over a group's buckets tell which of them hold the wanted
+   ranks. A group has some thousand buckets, however many rows it has.
+2. ``bucket_quantiles`` answers from those counts, within the bucket width.
+3. ``exact_quantiles`` goes on to rank the distinct values inside the few
+   buckets that hold a wanted rank.
+
+Every step is a function of the data alone, so a recomputed or lost partition
+cannot change the answer. Interpolation follows Spark's ``percentile``:
+position p * (n - 1) between its floor and ceiling ranks. Values are finite.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS_PER_E = 256
+# Above the bucket number of the smallest positive double, so that numbers of
+# positive values are positive.
+BUCKET_SHIFT = 200_000
 
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    names: list[str], count_name: str | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """One row per group having a non-NULL ``value``: the group columns, the
-    optional row count ``count_name`` and one double column per probability.
-    With no ``groups`` the result is a single row over all values (or none
-    when there are no values)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(groups) if groups else ["_g"]
-    rows = df.select(*(F.col(g) for g in groups), F.col(value).cast("double").alias("_v"))
+
+def _bucket(value: Column) -> Column:
+    """Number of the value's bucket; a larger value never has a smaller one."""
+    size = F.floor(F.log(F.abs(value)) * BUCKETS_PER_E) + BUCKET_SHIFT
+    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value) * size).cast("long")
+
+
+def _counted(df: DataFrame, groups: list[str], value: str) -> tuple[DataFrame, list[str]]:
+    """Rows with a value as (keys, _v, _b, _c = 1), and the names of the keys."""
+    rows = df.select(*groups, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
     if not groups:
         rows = rows.withColumn("_g", F.lit(0))
-    rows = rows.where(F.col("_v").isNotNull())
-
-    counts = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # The running-count window needs each range partition whole in one task;
-    # range-partitioning on the partition id keeps them apart (hashing it
-    # could put two in one task) and already satisfies the window.
-    ranged = (counts.repartitionByRange(n_parts, *keys, "_v")
-              .withColumn("_part", F.spark_partition_id())
-              .repartitionByRange(n_parts, "_part"))
-    running = Window.partitionBy("_part").orderBy(*keys, "_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_run", F.sum("_c").over(running))
-    # Per (partition, group): rows before the group's first value in the
-    # partition, and its rows there. A partition holds a contiguous key
-    # range, so this table has at most partitions + groups rows, and it is
-    # aggregated where ``local`` already lies (no exchange).
-    per_part = local.groupBy("_part", *keys).agg(
-        F.min(F.col("_run") - F.col("_c")).alias("_first"), F.sum("_c").alias("_pc"))
-    # One row per partition: a table bounded by the partition count.
-    totals = per_part.groupBy("_part").agg(F.sum("_pc").alias("_tot"))
-    offsets = totals.select("_part", F.coalesce(
-        F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    ranked = (local.join(F.broadcast(offsets), "_part")
-              .select(*keys, "_v", "_c", (F.col("_run") + F.col("_off")).alias("_end")))
-
-    bounds = (per_part.join(F.broadcast(offsets), "_part").groupBy(*keys)
-              .agg(F.min(F.col("_first") + F.col("_off")).alias("_start"), F.sum("_pc").alias("_n")))
-    # One row per group; adaptive execution broadcasts it when small and
-    # splits a hot group's side of the join when large.
-    b = bounds.select(*(F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)), "_start", "_n")
-    joined = ranked.join(b, [ranked[k].eqNullSafe(b[f"_b{i}"]) for i, k in enumerate(keys)])
-    aggs = []
+    return rows.withColumn("_b", _bucket(F.col("_v"))).withColumn("_c", F.lit(1)), groups or ["_g"]
+
+
+def _buckets(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per bucket: its rows ``_in``, least and largest value, the group's rows
+    up to its end ``_end`` and the rows of the whole group ``_n``."""
+    group = Window.partitionBy(*keys)
+    return (counts.groupBy(*keys, "_b")
+            .agg(F.sum("_c").alias("_in"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+            .withColumn("_end", F.sum("_in").over(group.orderBy("_b")))
+            .withColumn("_n", F.sum("_in").over(group)))
+
+
+def _position(p: float) -> tuple[Column, Column, Column]:
+    """Where the percentile lies among 0-based ranks, and the ranks around it."""
+    at = F.lit(float(p)) * (F.col("_n") - 1)
+    return at, F.floor(at), F.ceil(at)
+
+
+def _picked(table: DataFrame, groups: list[str], keys: list[str], probs: list[float], names: list[str],
+            count_name: str | None, value: Callable[[Column], Column]) -> DataFrame:
+    """Percentiles from rows in order of ``_end``: rank k belongs to the first
+    row whose ``_end`` exceeds k, which has the least ``value(k)`` of those."""
+    found = []
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        aggs.append(F.min(F.when(F.col("_end") > F.col("_start") + F.floor(pos), F.col("_v")))
-                    .alias(f"_lo{i}"))
-        aggs.append(F.min(F.when(F.col("_end") > F.col("_start") + F.ceil(pos), F.col("_v")))
-                    .alias(f"_hi{i}"))
-    picked = joined.groupBy(*keys, "_n").agg(*aggs)
-
-    out = [F.col(g) for g in groups]
-    if count_name:
-        out.append(F.col("_n").cast("long").alias(count_name))
+        for side, rank in zip(("_low", "_high"), _position(p)[1:]):
+            found.append(F.min(F.when(F.col("_end") > rank, value(rank))).alias(f"{side}{i}"))
+    out = [F.col(g) for g in groups] + ([F.col("_n").cast("long").alias(count_name)] if count_name else [])
     for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        out.append(F.when(lo == hi, lo_v)
-                   .otherwise((hi - pos) * lo_v + (pos - lo) * hi_v).cast("double").alias(name))
-    return picked.select(*out)
+        at, below, above = _position(p)
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        out.append(F.when(below == above, low).otherwise((above - at) * low + (at - below) * high).alias(name))
+    return table.groupBy(*keys, "_n").agg(*found).select(*out)
+
+
+def bucket_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
+                     names: list[str], count_name: str | None = None) -> DataFrame:
+    """As ``exact_quantiles`` but within 0.4 % of the exact values of one sign,
+    from a single aggregation. Buckets with one or two rows are exact."""
+    rows, keys = _counted(df, groups, value)
+    return _picked(_buckets(rows, keys), groups, keys, probs, names, count_name,
+                   lambda rank: F.when(rank == F.col("_end") - 1, F.col("_max")).otherwise(F.col("_min")))
 
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
+                    names: list[str], count_name: str | None = None) -> DataFrame:
+    """One row per group having a non-NULL ``value``: the group columns, the
+    optional row count ``count_name`` and one double column per probability.
+    With no ``groups`` the result is a single row over all values (or none
+    when there are no values)."""
+    rows, keys = _counted(df, groups, value)
+    counts = rows.groupBy(*keys, "_v", "_b").agg(F.sum("_c").alias("_c"))
+    ranks = [rank for p in probs for rank in _position(p)[1:]]
+    before = F.col("_end") - F.col("_in")
+    wanted = (_buckets(counts, keys)
+              .where(reduce(or_, [(before <= rank) & (rank < F.col("_end")) for rank in ranks]))
+              .select(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)),
+                      F.col("_b").alias("_wanted"), before.alias("_before"), "_n"))
+    same = [counts[k].eqNullSafe(wanted[f"_k{i}"]) for i, k in enumerate(keys)]
+    running = F.sum("_c").over(Window.partitionBy(*keys, "_b").orderBy("_v"))
+    inside = (counts.join(wanted, [counts["_b"] == wanted["_wanted"], *same])
+              .select(*keys, "_b", "_v", "_c", "_before", "_n")
+              .withColumn("_end", F.col("_before") + running))
+    return _picked(inside, groups, keys, probs, names, count_name, lambda _: F.col("_v"))

@@ -140,15 +140,15 @@ def extract_by_spec(specs: DataFrame, pages: DataFrame) -> DataFrame:
                  lambda x: x.type == "SelectorLink").alias("has_links"))
     starts = start_urls(specs)
     # A spec reads the site its start URLs are on. The spec table is small and
-    # fixed, and so are its expanded start URLs, so both sides joined to the
-    # page table are broadcast: page bodies are never shuffled.
+    # fixed; start URLs grow with the page ranges, so Spark chooses their join
+    # by size.
     sites = (starts.select("spec_id", F.expr("parse_url(url, 'HOST')").alias("host")).distinct()
              .join(parsed_specs, "spec_id"))
     bodies = (pages.where(F.col("html").isNotNull())
               .select("page_id", "crawl_id", "url", "html",
                       F.expr("parse_url(url, 'HOST')").alias("host")))
     candidates = (bodies.join(F.broadcast(sites), "host")
-                  .join(F.broadcast(starts.withColumn("_start", F.lit(True))), ["spec_id", "url"], "left")
+                  .join(starts.withColumn("_start", F.lit(True)), ["spec_id", "url"], "left")
                   .withColumn("is_start", F.coalesce("_start", F.lit(False)))
                   # Pages other than start pages only matter as link targets.
                   .where(F.col("is_start") | F.col("has_links"))
@@ -162,5 +162,12 @@ def extract_by_spec(specs: DataFrame, pages: DataFrame) -> DataFrame:
         F.col("value").alias("target"))
     targets = out.where(~F.col("is_start")).select(
         "spec_id", "crawl_id", F.col("url").alias("target"), "link", "field", "item", "value")
-    followed = links.join(targets, ["spec_id", "crawl_id", "link", "target"])
+    # Every field that a link leads to, so that those of pages that were never
+    # stored appear with NULL.
+    fields = (specs.select("spec_id", F.explode(F.from_json("spec", SPEC_SCHEMA).selectors).alias("s"))
+              .where("s.type <> 'SelectorElement'")
+              .select("spec_id", F.explode("s.parentSelectors").alias("link"), F.col("s.id").alias("field")).distinct())
+    followed = (links.join(fields, ["spec_id", "link"])
+                .join(targets, ["spec_id", "crawl_id", "link", "target", "field"], "left")
+                .withColumn("item", F.coalesce("item", F.lit(1).cast("long"))))
     return root_rows.select(*OUTPUT_COLUMNS).unionByName(followed.select(*OUTPUT_COLUMNS))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.quantiles import exact_quantiles
@@ -18,9 +18,6 @@ from vitrine.operators.quantiles import exact_quantiles
 HIST_BINS = 30
 DENSITY_POINTS = 200
 WHISKER_IQR = 1.5
-# Rank accuracy for approximate percentiles: the returned value's rank is
-# within n / APPROX_ACCURACY of the exact rank.
-APPROX_ACCURACY = 100_000
 
 
 def facet_filter(df: DataFrame, column: str, choices: list[str] | None) -> DataFrame:
@@ -135,9 +132,9 @@ def kernel_density(df: DataFrame, column: str, points: int = DENSITY_POINTS,
 
 def _whiskers(rows: DataFrame, group: str, value: str, quart: DataFrame) -> DataFrame:
     """Whiskers reach the most extreme values within 1.5 IQR of the box and
-    never end inside it. ``quart`` has one row per group, joined by broadcast
-    because the group domain (star ratings) is fixed and small."""
-    fenced = rows.join(F.broadcast(quart), group)
+    never end inside it. ``quart`` has one row per group; Spark chooses the
+    join by its size."""
+    fenced = rows.join(quart, group)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - WHISKER_IQR * iqr
     hi_fence = F.col("q3") + WHISKER_IQR * iqr
@@ -150,22 +147,13 @@ def _whiskers(rows: DataFrame, group: str, value: str, quart: DataFrame) -> Data
                     F.greatest("_wh", "q3").alias("whisker_high")))
 
 
-def box_stats(df: DataFrame, group: str, value: str, approx: bool = False) -> DataFrame:
+def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles (linear interpolation at p * (n - 1)) and whiskers per group,
-    over rows where both columns are non-NULL. The exact quartiles come from
-    distributed rank arithmetic (no group is gathered in one task);
-    ``approx`` uses a quantile sketch instead."""
+    over rows where both columns are non-NULL. No group is gathered in one
+    task."""
     rows = df.select(group, F.col(value).cast("double").alias(value)).where(
         F.col(group).isNotNull() & F.col(value).isNotNull())
-    if approx:
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        q = F.percentile_approx(value, probs, APPROX_ACCURACY)
-        quart = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("books"), q.alias("_q"))
-                 .select(group, "books", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
-    else:
-        quart = exact_quantiles(rows, [group], value, [0.25, 0.5, 0.75],
-                                ["q1", "median", "q3"], count_name="books")
+    quart = exact_quantiles(rows, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], count_name="books")
     return _whiskers(rows, group, value, quart)
 
 
@@ -175,22 +163,17 @@ def box_outliers(df: DataFrame, group: str, value: str, keys: list[str],
     stats = stats if stats is not None else box_stats(df, group, value)
     rows = df.select(*keys, group, F.col(value).cast("double").alias(value)).where(
         F.col(group).isNotNull() & F.col(value).isNotNull())
-    j = rows.join(F.broadcast(stats.select(group, "whisker_low", "whisker_high")), group)
+    j = rows.join(stats.select(group, "whisker_low", "whisker_high"), group)
     return (j.where((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))
             .select(*keys, group, value))
 
 
-def median(c: str) -> Column:
-    """Sketch-based median within the sketch's rank accuracy; exact medians
-    use ``exact_quantiles``."""
-    return F.percentile_approx(F.col(c).cast("double"), F.lit(0.5), APPROX_ACCURACY).cast("double")
-
-
 def share_by(df: DataFrame, column: str, null_label: str, count_name: str) -> DataFrame:
     """Count and percentage (one decimal) of rows per label; NULL counts as
-    ``null_label``."""
-    total = df.agg(F.count(F.lit(1))).scalar()
+    ``null_label``. The total is summed over the few labels, so the rows are
+    read once."""
     counts = (df.groupBy(F.coalesce(F.col(column), F.lit(null_label)).alias(column))
               .agg(F.count(F.lit(1)).alias(count_name)))
+    total = F.sum(count_name).over(Window.partitionBy())
     return counts.select(column, count_name,
                          F.round(F.col(count_name) * 100.0 / total, 1).alias("share"))

@@ -73,7 +73,9 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return S.box_stats(_clean(spark, folder), "rating", "price", approx=True)
+    """Box statistics within 1 % of the exact ones. A slightly wrong quartile
+    can move a whisker to a far price, so this takes exact quartiles too."""
+    return box_stats(spark, folder)
 
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,9 +60,10 @@ def collect_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     pages, requests = _inputs(spark, folder)
-    parsed = {s: X.parsed_list_pages(pages, requests, s) for s in (X.BOOKS, X.VEHICLES)}
+    parsed = {X.BOOKS: X.parsed_once(X.parsed_list_pages(pages, requests, X.BOOKS)),
+              X.VEHICLES: X.parsed_list_pages(pages, requests, X.VEHICLES)}
     kept = X.kept_pages(requests, parsed)
-    return X.coverage(requests, kept, X.collect_books(pages, requests))
+    return X.coverage(requests, kept, X.collect_books(pages, requests, parsed[X.BOOKS]))
 
 
 def detail_fetch_gaps(spark: SparkSession, folder: str) -> DataFrame:

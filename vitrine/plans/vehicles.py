@@ -15,7 +15,7 @@ from vitrine.functions.text import GEARBOX_UNKNOWN
 from vitrine.operators import clean as C
 from vitrine.operators import stats as S
 from vitrine.operators.ids import stamp_ids
-from vitrine.operators.quantiles import exact_quantiles
+from vitrine.operators.quantiles import bucket_quantiles, exact_quantiles
 from vitrine.plans.sqlparts import digits_long_sql, squish_sql, strip_sql
 from vitrine.session import checkpoint_root
 from vitrine.sources import tables
@@ -50,19 +50,16 @@ def kpis(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Ad count, median price, median mileage (no range filter) and the
     number of distinct brands ('' counts as a brand).
 
-    The exact medians of both columns come from one pass of distributed rank
-    arithmetic over the two stacked columns. The counts and the medians are
-    one-row tables folded together by a union and one aggregation (no join);
-    both branches reuse the cleaning's exchange.
+    The medians of both columns come from one pass over the two stacked
+    columns. The counts and the medians are one-row tables folded together by
+    a union and one aggregation (no join).
     """
     counts = [F.count(F.lit(1)).alias("ads"), F.count_distinct("brand").alias("brands")]
-    if approx:
-        return clean.agg(counts[0], S.median("price").alias("median_price"),
-                         S.median("mileage").alias("median_mileage"), counts[1])
+    quantiles = bucket_quantiles if approx else exact_quantiles
     stacked = clean.select(F.inline(F.array(
         F.struct(F.lit("price").alias("_m"), F.col("price").cast("double").alias("_x")),
         F.struct(F.lit("mileage").alias("_m"), F.col("mileage").cast("double").alias("_x")))))
-    med = exact_quantiles(stacked, ["_m"], "_x", [0.5], ["_med"])
+    med = quantiles(stacked, ["_m"], "_x", [0.5], ["_med"])
     meds = med.agg(F.max(F.when(F.col("_m") == "price", F.col("_med"))).alias("median_price"),
                    F.max(F.when(F.col("_m") == "mileage", F.col("_med"))).alias("median_mileage"))
     both = clean.agg(*counts).unionByName(meds, allowMissingColumns=True)
@@ -98,18 +95,19 @@ def top_regions(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def median_price_by_top_brands(clean: DataFrame, n: int = 10, approx: bool = False) -> DataFrame:
     """Median price in millions of the ``n`` brands with most priced ads.
 
-    The top-``n`` list is tiny by construction, so it is broadcast into a
-    semi join that keeps only those brands' rows before the median shuffle.
+    Exact: the top-``n`` list is tiny by construction, so it is broadcast into
+    a semi join that keeps only those brands' rows before the median shuffle.
+    Approximate: one aggregation gives every brand's count and median.
     """
     priced = clean.where(F.col("brand").isNotNull() & F.col("price").isNotNull())
-    top = S.top_n(priced, "brand", n, "ads").select("brand")
-    rows = priced.join(F.broadcast(top), "brand", "left_semi")
     if approx:
-        med = rows.groupBy("brand").agg(F.count(F.lit(1)).alias("ads"),
-                                        (S.median("price") / 1_000_000).alias("median_price_m"))
+        med = (bucket_quantiles(priced, ["brand"], "price", [0.5], ["_m"], count_name="ads")
+               .orderBy(F.desc("ads"), F.asc("brand")).limit(n))
     else:
-        med = exact_quantiles(rows, ["brand"], "price", [0.5], ["_m"], count_name="ads") \
-            .select("brand", "ads", (F.col("_m") / 1_000_000).alias("median_price_m"))
+        top = S.top_n(priced, "brand", n, "ads").select("brand")
+        rows = priced.join(F.broadcast(top), "brand", "left_semi")
+        med = exact_quantiles(rows, ["brand"], "price", [0.5], ["_m"], count_name="ads")
+    med = med.select("brand", "ads", (F.col("_m") / 1_000_000).alias("median_price_m"))
     rank = F.row_number().over(Window.orderBy(F.desc("median_price_m"), F.asc("brand")))
     return med.select(rank.cast("long").alias("rank"), "brand", "ads", "median_price_m")
 
@@ -186,12 +184,14 @@ def vehicle_report(spark: SparkSession, folder: str, brands: list[str] | None =
     checkpoint_root(spark)
     rows = S.facet_filter(_clean(spark, folder), "brand", brands).checkpoint(eager=True)
     t = report_tables(rows)
+    # A point's measures share its label: the ad's place in the crawl and its gearbox.
+    points = t["price_by_year"].withColumn("point", F.concat_ws("/", "crawl_id", "page", "position", "gearbox"))
     return long_report({
         "kpis": (t["kpis"], None, None, ["ads", "median_price", "median_mileage", "brands"]),
         "top_brands": (t["top_brands"], "rank", "brand", ["ads"]),
         "median_price_top_brands": (t["median_price_top_brands"], "rank", "brand",
                                     ["ads", "median_price_m"]),
-        "price_by_year": (t["price_by_year"], None, "gearbox", ["year", "price"]),
+        "price_by_year": (points, None, "point", ["year", "price"]),
         "gearbox_share": (t["gearbox_share"], None, "gearbox", ["ads", "share"]),
         "mileage_histogram": (t["mileage_histogram"], "bin", None, ["lower", "upper", "ads"]),
         "mileage_density": (t["mileage_density"], "point", None, ["x", "density", "curve"]),

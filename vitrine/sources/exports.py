@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,11 @@ def files_in(files: DataFrame, folder: str, extensions: tuple[str, ...]) -> Data
 def _csv_records(text: str):
     """Header-driven CSV records as (header, rows)."""
     csv.field_size_limit(1 << 31)  # a cell may be as long as its file
-    rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    # The reader ends records at a lone CR too, so a character that the text
+    # lacks stands in for those until the cells are read.
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    source = io.StringIO(re.sub(r"\r(?!\n)", stand_in, text), newline="")
+    rows = [[c.replace(stand_in, "\r") for c in r] for r in csv.reader(source) if r]
     if not rows:
         return [], []
     header = rows[0]
@@ -46,24 +51,32 @@ def _csv_records(text: str):
     return header, data
 
 
+class _NumberText(str):
+    """A JSON number kept as the text it was written with."""
+
+
+def _json_source(v) -> str:
+    """Compact JSON of a parsed value, its numbers as they were written."""
+    if isinstance(v, _NumberText):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_json_source(k)}:{_json_source(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json_source, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
 def _json_text(v) -> str | None:
-    if v is None:
-        return None
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if isinstance(v, str):
-        return v
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    """Value of a record's field: strings as they are, null as None."""
+    return v if v is None or isinstance(v, str) else _json_source(v)
 
 
-class _NumberText(str):
-    """A JSON number kept as the text it was written with."""
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
 
 def _loads(s: str):
-    return json.loads(s, parse_int=_NumberText, parse_float=_NumberText, parse_constant=_NumberText)
+    return json.loads(s, parse_int=_NumberText, parse_float=_NumberText, parse_constant=_not_json)
 
 
 def _json_records(text: str):
@@ -72,8 +85,6 @@ def _json_records(text: str):
         doc = _loads(text)
         if isinstance(doc, list) and all(isinstance(x, dict) for x in doc):
             return doc
-        if isinstance(doc, dict):
-            return [doc]
         raise ValueError("not an array of objects")
     except ValueError:
         out = []
