@@ -170,7 +170,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     ship_package(labelled.sparkSession)
     pieces = read_pieces() if pieces is None else pieces
     language = Window.partitionBy(lang_col)
-    ranked = (labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(id_col, lang_col)
+    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(id_col, lang_col)
+    # Only hashes in the lowest part of the range can be among the smallest, so
+    # a language's task ranks about 2 * sample_docs ids, however many it has.
+    share = F.xxhash64(id_col) / float(1 << 64) + 0.5
+    # One row a language, as the model has one column a language.
+    sizes = usable.groupBy(lang_col).agg(F.count("*").alias("of_language"))
+    ranked = (usable.join(F.broadcast(sizes), lang_col).where(share * F.col("of_language") <= 2 * sample_docs)
               .withColumn("rank", F.row_number().over(language.orderBy(F.xxhash64(id_col), id_col)))
               .where(F.col("rank") <= sample_docs))
     chosen = F.broadcast(ranked.select(id_col))  # at most sample_docs ids a language
