@@ -151,3 +151,22 @@ def test_benchmark_windows(spark):
     ("", ""), ("<script>x</script>", ""), ("plain", "plain")])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
+
+
+PARAGRAPH = "Several plain sentences about one matter, long enough to count as text of the page."
+
+
+def blocks(*texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+@pytest.mark.parametrize("page, text", [
+    # Sections of unequal length, one with a very long paragraph.
+    (f"<article><h1>Title</h1><section>{blocks(*[PARAGRAPH] * 4)}</section><section>{blocks(*[PARAGRAPH] * 2)}</section></article>",
+     ["Title", *[PARAGRAPH] * 6]),
+    (f"<div><h1>Title</h1><div>{blocks(PARAGRAPH * 90)}</div><div>{blocks(*[PARAGRAPH] * 2)}</div></div>",
+     ["Title", PARAGRAPH * 90, PARAGRAPH, PARAGRAPH]),
+    (f"<table><tr><td>{blocks(*[PARAGRAPH] * 5)}<td>{blocks(PARAGRAPH)}</table>", [PARAGRAPH] * 6)])
+def test_main_text_is_whole(page, text):
+    links = "".join(f"<li><a href=/{k}>Part {k}</a>" for k in range(6))
+    assert main_text.main_text(f"<body><nav>{links}</nav><ul>{links}</ul>{page}<footer>End</footer>").split("\n") == text

@@ -4,10 +4,10 @@ One pass of the standard library's streaming parser turns a page into lines,
 one per block element. Each line has a ratio of text to tags (links count as
 tags); the ratios are smoothed with a Gaussian along the page, and the lines
 split into content and boilerplate at the threshold between the two clusters
-of ratios. The sectioning element that holds most of the content is the
-region taken; it is kept whole, short lines included, except for elements
-that say what they are: menus, headers of the site, footers, sidebars,
-notices, adverts, forms, comments, scripts and styles.
+of ratios. The innermost region around all content, or the article it lies
+in, is taken whole, short lines included, except for elements that say what
+they are: menus, headers of the site, footers, sidebars, notices, adverts,
+forms, comments, scripts and styles.
 """
 
 from __future__ import annotations
@@ -27,29 +27,45 @@ from vitrine.session import ship_package
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
-FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
-ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alertdialog", "menu"}
+          "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
+          "math", "semantics", "menclose", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace",
+          "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover"}
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "audio", "video",
+          "annotation", "annotation-xml"}
+FURNITURE = {"nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
+ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu"}
 LABELS = re.compile(
     r"(^|[-_\s])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([-_\s]|$)", re.I)
-REGIONS = {"article", "main", "section", "div", "td", "body"}
+TEXT_BLOCKS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}  # their ids are link targets made from the wording
+REGIONS = {"article", "main", "section", "div", "table", "td", "body"}
 CLOSED_BY_BLOCK = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset",
                    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main",
                    "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 SAME_KIND = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
              "th": {"tr", "table"}, "option": {"select"}}
 
+FULL = 80  # characters a tag from which on a line counts as nothing but text
+PROSE = 25  # characters a tag that are content however long other lines are
+
+
+def labelled(tag: str, named: dict[str, str | None]) -> bool:
+    """Whether class, id or role call the element something beside the content."""
+    names = f"{named.get('class') or ''} {'' if tag in TEXT_BLOCKS or tag in INLINE else named.get('id') or ''}"
+    return (named.get("role") or "").lower() == "form" or bool(LABELS.search(names))
+
 
 class Lines(HTMLParser):
-    """Lines of a page: text, tags, characters in links, path of open regions."""
+    """Lines of a page: text, tags, characters in links, innermost region, and
+    whether it is the title. Regions have a tag, the region around them, and an
+    id; ``doubtful`` are those that may be furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, furniture or silent, region
-        self.regions = [-1]
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.regions: list[tuple[str, int, str]] = [("", -1, "")]
+        self.doubtful: set[int] = set()
+        self.lines: list[tuple[str, int, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = self.linked = 0
 
@@ -60,7 +76,8 @@ class Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, self.open[-1][2] if self.open else 0))
+            title = any(t == "h1" for t, _, _ in self.open[-4:])
+            self.lines.append((text, self.tags, self.linked, self.open[-1][2] if self.open else 0, title))
         self.text, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int) -> None:
@@ -93,15 +110,17 @@ class Lines(HTMLParser):
         above = self.open[-1] if self.open else ("", False, 0)
         skip = above[1] or tag in SILENT or tag in FURNITURE or tag == "header" and not any(
             t == "article" or t == "main" for t, _, _ in self.open)
-        if attrs and not skip:
-            named = dict(attrs)
-            skip = "hidden" in named or (named.get("role") or "").lower() in ROLES
-            if ("class" in named or "id" in named) and tag not in ("html", "body", "article", "main"):
-                skip = skip or bool(LABELS.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
+        named = dict(attrs)
+        skip = skip or "hidden" in named or (named.get("role") or "").lower() in ROLES
         region = above[2]
-        if tag in REGIONS and not skip:
+        doubtful = not skip and (tag == "form" or bool(attrs) and tag not in ("html", "body", "article", "main") and labelled(tag, named))
+        if doubtful and tag in INLINE:  # a part of a line, which in code may be a comment
+            doubtful, skip = False, not any(t in ("pre", "code") for t, _, _ in self.open)
+        if doubtful or tag in REGIONS and not skip:
             region = len(self.regions)
-            self.regions.append(above[2])
+            self.regions.append((tag, above[2], named.get("id") or ""))
+            if doubtful:
+                self.doubtful.add(region)
         self.open.append((tag, skip, region))
 
     def handle_startendtag(self, tag, attrs):
@@ -155,6 +174,15 @@ def threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
+def above(page: Lines, region: int) -> list[int]:
+    """The region and those around it, outermost first."""
+    out = []
+    while region >= 0:
+        out.append(region)
+        region = page.regions[region][1]
+    return out[::-1]
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Blocks of the main content, joined by line breaks; "" if there are none."""
     page = Lines()
@@ -164,26 +192,22 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines = page.lines
     if not lines:
         return ""
-    ratios = smoothed([max(0, len(t) - linked) / max(1, tags) for t, tags, linked, _ in lines], sigma)
-    limit = threshold(ratios)
-    # Characters of content lines by region, counted in every region around them.
-    weight = [0] * len(page.regions)
-    for (text, _, _, region), ratio in zip(lines, ratios, strict=True):
-        while ratio >= limit and region >= 0:
-            weight[region] += len(text)
-            region = page.regions[region]
-    # The innermost region that still holds nearly all of the content.
-    best = 0
-    for region in range(1, len(weight)):
-        if page.regions[region] == best and weight[region] >= 0.6 * weight[best]:
-            best = region
-    kept = []
-    for text, _, _, region in lines:
-        while region > best:
-            region = page.regions[region]
-        if region == best:
-            kept.append(text)
-    return "\n".join(kept)
+    own = [min(FULL, max(0, len(text) - linked) / max(1, tags)) for text, tags, linked, *_ in lines]
+    ratios = smoothed(own, sigma)
+    limit = min(PROSE, threshold(ratios))
+    content = [min(pair) >= limit for pair in zip(own, ratios, strict=True)]
+    paths = {region: above(page, region) for region in {line[3] for line in lines}}
+    around = [paths[line[3]] for line in lines]
+    left_out = page.doubtful
+    # The innermost region around all content and the title, but no part of an article.
+    best = None
+    for line, regions, good in zip(lines, around, content, strict=True):
+        if (good or line[4] and not line[2]) and left_out.isdisjoint(regions):
+            best = regions if best is None else [a for a, b in zip(best, regions, strict=False) if a == b]
+    best = best or [0]
+    region = next((r for r in best if page.regions[r][0] in ("article", "main")), best[-1])
+    return "\n".join(line[0] for line, regions in zip(lines, around, strict=True)
+                     if region in regions and left_out.isdisjoint(regions))
 
 
 def _extract(batches):
