@@ -166,7 +166,17 @@ def blocks(*texts):
      ["Title", *[PARAGRAPH] * 6]),
     (f"<div><h1>Title</h1><div>{blocks(PARAGRAPH * 90)}</div><div>{blocks(*[PARAGRAPH] * 2)}</div></div>",
      ["Title", PARAGRAPH * 90, PARAGRAPH, PARAGRAPH]),
-    (f"<table><tr><td>{blocks(*[PARAGRAPH] * 5)}<td>{blocks(PARAGRAPH)}</table>", [PARAGRAPH] * 6)])
+    (f"<table><tr><td>{blocks(*[PARAGRAPH] * 5)}<td>{blocks(PARAGRAPH)}</table>", [PARAGRAPH] * 6),
+    # Wrappers of the whole page.
+    (f"<div class='site has-sidebar'>{blocks(PARAGRAPH)}<div class=sidebar>{blocks('More')}</div></div>", [PARAGRAPH]),
+    (f"<div class='layout sidebar'><h1>Title</h1>{blocks(PARAGRAPH)}<div id=comments>{blocks(*[PARAGRAPH] * 3)}</div></div>",
+     ["Title", PARAGRAPH]),
+    (f"<form><div class=cookies>{blocks(PARAGRAPH)}</div><article>{blocks(*[PARAGRAPH] * 3)}</article></form>", [PARAGRAPH] * 3),
+    # Ids made from headings, and formulas.
+    (f"<article><h2 id=social-impact>Social impact</h2>{blocks(PARAGRAPH)}<section id=related-work><h2>Related work</h2>"
+     f"{blocks(PARAGRAPH)}</section></article>", ["Social impact", PARAGRAPH, "Related work", PARAGRAPH]),
+    (f"<article><p>{PARAGRAPH} <math><mi>x</mi><mo>=</mo><mn>1</mn></math></article>", [f"{PARAGRAPH} x=1"]),
+    (f"<div><h2><span id=Related_work>Related work</span></h2><p>{PARAGRAPH} <span class=share>Send</span></div>", ["Related work", PARAGRAPH])])
 def test_main_text_is_whole(page, text):
     links = "".join(f"<li><a href=/{k}>Part {k}</a>" for k in range(6))
     assert main_text.main_text(f"<body><nav>{links}</nav><ul>{links}</ul>{page}<footer>End</footer>").split("\n") == text

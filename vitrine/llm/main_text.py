@@ -8,12 +8,16 @@ of ratios. The innermost region around all content, or the article it lies
 in, is taken whole, short lines included, except for elements that say what
 they are: menus, headers of the site, footers, sidebars, notices, adverts,
 forms, comments, scripts and styles.
+
+A form or a telling class or id may also belong to a wrapper of the whole
+page. Such an element is left out only if the main content lies elsewhere.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
 
@@ -37,6 +41,7 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 LABELS = re.compile(
     r"(^|[-_\s])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([-_\s]|$)", re.I)
+LAYOUT = re.compile(r"(?<!\S)(has|no|with|without)[-_]\S+", re.I)  # what stands beside the element, not what it is
 TEXT_BLOCKS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}  # their ids are link targets made from the wording
 REGIONS = {"article", "main", "section", "div", "table", "td", "body"}
 CLOSED_BY_BLOCK = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset",
@@ -52,7 +57,7 @@ PROSE = 25  # characters a tag that are content however long other lines are
 def labelled(tag: str, named: dict[str, str | None]) -> bool:
     """Whether class, id or role call the element something beside the content."""
     names = f"{named.get('class') or ''} {'' if tag in TEXT_BLOCKS or tag in INLINE else named.get('id') or ''}"
-    return (named.get("role") or "").lower() == "form" or bool(LABELS.search(names))
+    return (named.get("role") or "").lower() == "form" or bool(LABELS.search(names) and LABELS.search(LAYOUT.sub("", names)))
 
 
 class Lines(HTMLParser):
@@ -174,6 +179,35 @@ def threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
+def furniture(page: Lines, around: list[list[int]], content: list[bool]) -> set[int]:
+    """The doubtful regions that the main content is not in. ``around`` has the
+    regions around each line, ``content`` whether it is content."""
+    left_out = set(page.doubtful)
+    if not left_out:
+        return left_out
+    held = Counter()
+    for (text, *_), regions, good in zip(page.lines, around, content, strict=True):
+        held.update(dict.fromkeys(regions, len(text) * good))
+    # A section named after its own heading, as in "related-work", is text.
+    for region in page.doubtful:
+        tag, _, name = page.regions[region]
+        if tag in ("section", "div") and "-" in name and held[region]:
+            heading = next(line[0] for line, regions in zip(page.lines, around, strict=True) if region in regions)
+            if re.sub(r"\W+", "-", heading.lower()).strip("-") == name.lower():
+                left_out.discard(region)
+    # The main content begins at the title, or else at the first article.
+    start = next((regions for line, regions in zip(page.lines, around, strict=True) if line[4]), None) or next(
+        (regions for regions in around if any(page.regions[r][0] in ("main", "article") for r in regions)), [])
+    while True:
+        outer = [r for r in left_out if held[r] and not left_out.intersection(above(page, page.regions[r][1]))]
+        free = sum(len(line[0]) for line, regions, good in zip(page.lines, around, content, strict=True)
+                   if good and left_out.isdisjoint(regions))
+        wrapper = max(outer, key=lambda r: (r in start, held[r]), default=None)
+        if wrapper is None or free * (1 if wrapper in start else 10) > held[wrapper]:
+            return left_out
+        left_out.discard(wrapper)
+
+
 def above(page: Lines, region: int) -> list[int]:
     """The region and those around it, outermost first."""
     out = []
@@ -198,7 +232,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     content = [min(pair) >= limit for pair in zip(own, ratios, strict=True)]
     paths = {region: above(page, region) for region in {line[3] for line in lines}}
     around = [paths[line[3]] for line in lines]
-    left_out = page.doubtful
+    left_out = furniture(page, around, content)
     # The innermost region around all content and the title, but no part of an article.
     best = None
     for line, regions, good in zip(lines, around, content, strict=True):
