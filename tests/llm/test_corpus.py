@@ -123,6 +123,13 @@ def test_fluency_prefers_common_phrases(spark):
     assert got[0]["word_score"] > got[5]["word_score"] and got[6]["n_words"] == 0 and got[7]["word_score"] is None
 
 
+def test_fluency_sees_two_words_of_context(spark):
+    # Each pair of words is as common in both of the last texts.
+    texts = ["p a b q"] * 5 + ["r b c s"] * 5 + ["a b q", "a b c"]
+    got = {r["id"]: r["log_score"] for r in backoff_scores.score_texts(table(spark, texts)).collect()}
+    assert got[10] > got[11] + 0.1
+
+
 def test_language_on_held_out_words(spark):
     # The two languages are made up: one of vowels and n, one of consonant groups.
     draw = random.Random(1)

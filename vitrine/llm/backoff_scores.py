@@ -152,10 +152,10 @@ def _score(order: int, factor: float, corpus_words: int):
     return run
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2, factor: float = 0.4) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, factor: float = 0.4) -> DataFrame:
     """``id, n_words, log_score, word_score`` with one row per input row.
 
-    ``log_score`` sums the natural logarithms of the words' scores, and
+    A word is scored by the ``order`` - 1 words before it. ``log_score`` sums the natural logarithms of the words' scores, and
     ``word_score`` is its mean (null without words). Words are runs of other
     than white space, A-Z as a-z. Higher means more like the rest of the
     corpus. Null and empty texts have no words and score 0. Ids may repeat.
