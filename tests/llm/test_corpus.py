@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from vitrine.llm import (backoff_scores, capture_archive, decontaminate, host_trust, jaccard_join, language_id,
                          main_text, quality_rules, secret_scan, source_mix)
 
@@ -151,6 +152,14 @@ def test_benchmark_windows(spark):
     assert got == {0: (22, 20, ["7"]), 1: (12, 0, []), 2: (13, 13, ["7"]), 3: (0, 0, []), 4: (2, 2, ["8"]), 5: (0, 0, [])}
 
 
+def test_benchmark_windows_in_repeated_and_unnamed_rows(spark):
+    item = " ".join(f"q{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, item), (1, item), (1, "other words"), (None, item), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontaminate.benchmark_overlap(docs, items).collect()
+    assert sorted((r["id"] or 0, r["n_words"], r["n_hit"]) for r in got) == [(0, 0, 0), (0, 20, 20), (1, 2, 0), (1, 20, 20), (1, 20, 20)]
+
+
 @pytest.mark.parametrize("html, text", [
     ("<nav><a href=/>Home</a></nav><article><h1>T</h1><p>Long &amp; good\n text of the page.<p>No.</article><footer>c</footer>",
      "T\nLong & good text of the page.\nNo."),
@@ -187,3 +196,12 @@ def blocks(*texts):
 def test_main_text_is_whole(page, text):
     links = "".join(f"<li><a href=/{k}>Part {k}</a>" for k in range(6))
     assert main_text.main_text(f"<body><nav>{links}</nav><ul>{links}</ul>{page}<footer>End</footer>").split("\n") == text
+
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_near_duplicates_by_row(spark, scratch):
+    texts = ["one text that stands in two rows", "a text of a document without id", "another text without any id at all"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2])]], DOCUMENT)
+    assert sorted(r["text"] for r in corpus_pipeline.one_of_each(spark, docs, scratch).collect()) == sorted(texts)

@@ -54,12 +54,12 @@ def item_windows(items: DataFrame, item_col: str, text_col: str, window: int) ->
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", window: int = 13) -> DataFrame:
-    """``id, n_words, n_hit, items`` with one row per document.
+    """``id, n_words, n_hit, items`` with one row per input row.
 
     ``n_hit`` counts the words that lie in any occurrence of any window,
     ``items`` names the items with such a window, sorted as strings. A null
     text has no words. Items without an id still count for ``n_hit``. Repeated
-    items count once. Document ids are unique and not null.
+    items count once. Document ids may repeat or be null.
     """
     scratch = Scratch(docs.sparkSession, "benchmark-overlap")
     windows = scratch.keep(item_windows(items, item_col, item_text_col, window).distinct())
@@ -68,17 +68,20 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     short_sizes = [r["length"] for r in windows.where(F.col("length") < SHINGLE).select("length").distinct().collect()]
 
     # Shingles of the benchmark in documents, and one row for each document.
-    split = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    # Rows with the same id and text share a key, as they share the result.
+    key = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+    split = docs.select(F.col(id_col).alias("id"), key.alias("doc"), words_of(F.col(text_col)).alias("words"))
     hits = None
     for size in [SHINGLE, *sorted(short_sizes)]:
         first = F.array(F.lit(DOCUMENT).cast("long")) if size == SHINGLE else F.array().cast("array<bigint>")
-        some = (split.select("id", F.size("words").cast("long").alias("n_words"), F.concat(first, _shingles("words", size)).alias("all"))
+        some = (split.select("id", "doc", F.size("words").cast("long").alias("n_words"), F.concat(first, _shingles("words", size)).alias("all"))
                 # The outer form keeps Spark from testing the array's size below the split.
-                .select("id", "n_words", F.posexplode_outer("all").alias("at", "shingle"))
+                .select("id", "doc", "n_words", F.posexplode_outer("all").alias("at", "shingle"))
                 .withColumn("at", F.col("at") - (1 if size == SHINGLE else 0)).join(looked_for, "shingle"))
         hits = some if hits is None else hits.unionByName(some)
     hits = scratch.keep(hits)
-    documents, hits = hits.where(F.col("shingle") == DOCUMENT), hits.where(F.col("shingle") != DOCUMENT)
+    documents = hits.where(F.col("shingle") == DOCUMENT)
+    hits = scratch.keep(hits.where(F.col("shingle") != DOCUMENT).select("doc", "n_words", "at", "shingle").distinct())
 
     # The rarest shingle of each window; one that no document holds rules the window out.
     contents = windows.dropDuplicates(["content"]).drop("item")
@@ -94,20 +97,20 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     last = F.size("shingles") - 1
     cover = F.array_distinct(F.transform(F.sequence(F.lit(0), F.expr(f"(size(shingles) + {SHINGLE - 2}) div {SHINGLE}")),
                                          lambda k: F.least(k * SHINGLE, last)))
-    expected = begun.select("id", "start", "content", "length", F.size(cover).alias("parts"),
+    expected = begun.select("doc", "start", "content", "length", F.size(cover).alias("parts"),
                             F.inline(F.transform(cover, lambda k: F.struct(
                                 (F.col("start") + k).alias("at"), F.get("shingles", k).alias("shingle")))))
     found = scratch.keep(
-        expected.join(hits.select("id", "at", "shingle"), ["id", "at", "shingle"])
-        .groupBy("id", "start", "content", "length", "parts").agg(F.count("*").alias("n")).where("n = parts")
-        .select("id", "start", "content", (F.col("start") + F.col("length")).alias("end")))
+        expected.join(hits.select("doc", "at", "shingle"), ["doc", "at", "shingle"])
+        .groupBy("doc", "start", "content", "length", "parts").agg(F.count("*").alias("n")).where("n = parts")
+        .select("doc", "start", "content", (F.col("start") + F.col("length")).alias("end")))
 
-    before = "max(end) over (partition by id order by start, end rows between unbounded preceding and 1 preceding)"
-    hit = (found.select("id", "start", "end").distinct()
+    before = "max(end) over (partition by doc order by start, end rows between unbounded preceding and 1 preceding)"
+    hit = (found.select("doc", "start", "end").distinct()
            .withColumn("fresh", F.expr(f"greatest(0, end - greatest(start, coalesce({before}, 0)))"))
-           .groupBy("id").agg(F.sum("fresh").cast("long").alias("n_hit")))
-    named = (found.select("id", "content").distinct().join(windows.select("content", "item").distinct(), "content")
-             .groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    return scratch.result(documents.select("id", "n_words").join(hit, "id", "left").join(named, "id", "left").select(
+           .groupBy("doc").agg(F.sum("fresh").cast("long").alias("n_hit")))
+    named = (found.select("doc", "content").distinct().join(windows.select("content", "item").distinct(), "content")
+             .groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    return scratch.result(documents.select("id", "doc", "n_words").join(hit, "doc", "left").join(named, "doc", "left").select(
         "id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items")))
