@@ -205,3 +205,11 @@ def test_near_duplicates_by_row(spark, scratch):
     texts = ["one text that stands in two rows", "a text of a document without id", "another text without any id at all"]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2])]], DOCUMENT)
     assert sorted(r["text"] for r in corpus_pipeline.one_of_each(spark, docs, scratch).collect()) == sorted(texts)
+
+
+def test_mix_delivers_cleaned_texts(spark, scratch):
+    # The credential is made up for the test.
+    docs = spark.createDataFrame([(k, f"word {k} password=b7db7aa4a5f{k}", "en", "ab"[k % 2], 30) for k in range(8)] + [(8, "", "en", "a", 0)], DOCUMENT)
+    clean = corpus_pipeline.without_secrets(spark, docs, scratch)
+    got = corpus_pipeline.mixed(spark, clean, scratch).collect()
+    assert got and all(r["text"] == f"word {r['doc_id']} <secret>" and r["copies"] > 0 and r["lang"] == "en" for r in got)

@@ -92,14 +92,15 @@ def _decide(last: bool):
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0, block: int = BLOCK) -> DataFrame:
+                weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0, block: int = BLOCK,
+                keep: Sequence[str] = ()) -> DataFrame:
     """How many words of each document a weighted mix takes.
 
     Sources in code-point order, a null source last, take ``weights`` in turn
     and share ``share`` times the words of all documents; no source and no
     document is taken more than ``most`` times (a whole number). Returns ``id,
     source, size, source_size, target, copies, taken`` with one row per input
-    row. A null text or one without words has size 0 and is taken 0 times.
+    row, and the columns ``keep``, whose names are none of these. A null text or one without words has size 0 and is taken 0 times.
     The result depends only on the rows, so reruns agree. Ids may repeat.
 
     The table of sources passes through the driver: it is as long as the list
@@ -109,7 +110,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ship_package(spark)
     scratch = Scratch(spark, "mix")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
-                       F.coalesce(F.regexp_count(text_col, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long").alias("size"))
+                       F.coalesce(F.regexp_count(text_col, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long").alias("size"), *keep)
     rows = scratch.keep(rows)
     found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count_if(F.col("size") > 0).alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
@@ -120,7 +121,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "source string, source_size long, target double, rate double, n long")
     placed = (rows.join(F.broadcast(plan), rows["source"].eqNullSafe(plan["source"])).drop(plan["source"])
               .withColumn("whole", F.floor(F.col("rate") + EPSILON)).withColumn("chance", F.greatest(F.lit(0.0), F.expr("rate - whole"))))
-    columns = ["id", "source", "size", "source_size", "target", "whole", "chance"]
+    columns = ["id", "source", "size", "source_size", "target", "whole", "chance", *keep]
     sure = placed.where(f"size = 0 or chance <= {EPSILON}").withColumn("chance", F.lit(0.0)).select(columns)
     undecided = placed.where(f"size > 0 and chance > {EPSILON}").select(*columns, "n")
     most_docs, done, level = max([0, *(r["n"] for r in found)]), [sure], 0
@@ -139,4 +140,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         decided = decided.unionByName(part)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("chance").cast("long")).otherwise(0).cast("long")
     return scratch.result(decided.withColumn("copies", copies).select(
-        "id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+        "id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep))
