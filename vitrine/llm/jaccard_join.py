@@ -163,7 +163,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns ``id, n_shingles, representative, component_id`` with one row per
     input row: the size of its n-gram set, the smallest id with the same set,
-    and the smallest id that links lead to. A text with fewer than ``size``
+    and the smallest id that links lead to. Only components are returned, not
+    the links or their number: texts that are already connected are not
+    compared with each other. A text with fewer than ``size``
     words counts as one n-gram. A null text and one without words have an
     empty set and are linked with nothing. Ids are unique and not null; other
     columns are ignored. An empty table gives an empty result.
