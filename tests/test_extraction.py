@@ -162,3 +162,70 @@ def test_linked_fields_of_a_page_that_was_not_stored_are_null(spark):
     specs = spark.createDataFrame([("s", json.dumps(spec))], "spec_id string, spec string")
     rows = extract_by_spec(specs, pages).where("field = 'kind'").select("record", "item", "value").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, "Travel"), (2, 1, None)]
+
+
+def test_specs_follow_links_of_links_and_nested_elements(spark):
+    # A made-up shop: cards with offers inside, a detail page, its reviews page, and a missing page.
+    from vitrine.operators.spec import extract_by_spec, walk_specs, write_raw_exports
+
+    import json
+
+    site = "https://shop.example/"
+
+    def sel(name, kind, parent, css, several=False, **more):
+        return {"id": name, "type": f"Selector{kind}", "parentSelectors": [parent], "selector": css, "multiple": several, **more}
+
+    spec = {"_id": "s", "startUrl": [site + "p[1-2]"], "selectors": [
+        sel("card", "Element", "_root", "article", True), sel("offer", "Element", "card", "li", True),
+        sel("price", "Text", "offer", "b"), sel("colour", "ElementAttribute", "card", "i", extractAttribute="class"),
+        sel("detail", "Link", "card", "a"), sel("about", "Text", "detail", "p"), sel("more", "Link", "detail", "a", True),
+        sel("review", "Text", "more", "q", True)]}
+    lists = [(1, 1, site + "p1", '<article><i class="red x"></i><li><b>1</b></li><li></li><li><b>3</b></li><a href="d1">d</a></article>'
+                                 '<article><a href="gone">g</a></article><article></article>'),
+             (1, 1, site + "p1", None), (9, 1, site + "p3", "<article></article>")]
+    linked = [(2, 1, site + "d1", '<p>A &amp; B</p><a href="r1">1</a><a href="r2">2</a>'),
+              (3, 1, site + "r1", "<q>good</q><q>bad</q>"), (4, 1, site + "r2", "<q>fine</q>"), (5, 2, site + "gone", "<p>other crawl</p>")]
+    schema = "page_id long, crawl_id long, url string, html string"
+    specs = spark.createDataFrame([("s", json.dumps(spec))], "spec_id string, spec string")
+    rows = walk_specs(specs, spark.createDataFrame(lists + lists[:1], schema), spark.createDataFrame(linked, schema))
+    got = {}
+    for r in rows.orderBy("position", "field", "item").collect():
+        assert (r.spec_id, r.crawl_id, r.url) == ("s", 1, site + "p1")
+        got.setdefault((r.position, r.field), []).append((r["item"], r.value))
+    assert got == {
+        (1, "price"): [(1, "1"), (2, ""), (3, "3")], (1, "colour"): [(1, "red x")], (1, "detail"): [(1, site + "d1")],
+        (1, "about"): [(1, "A & B")], (1, "more"): [(1, site + "r1"), (2, site + "r2")],
+        (1, "review"): [(1, "good"), (2, "bad"), (3, "fine")],
+        (2, "price"): [(1, "")], (2, "colour"): [(1, "")], (2, "detail"): [(1, site + "gone")], (2, "about"): [(1, None)],
+        (2, "more"): [(1, None)], (2, "review"): [(1, None)],
+        (3, "price"): [(1, "")], (3, "colour"): [(1, "")], (3, "detail"): [(1, "")], (3, "about"): [(1, None)],
+        (3, "more"): [(1, None)], (3, "review"): [(1, None)]}
+
+    import tempfile
+    (folder,) = write_raw_exports(specs, rows, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out")
+    first = spark.read.json(folder).where("position = 1").first()
+    assert first.review == ["good", "bad", "fine"] and first.about == "A & B"
+
+    # "Next page" links that lead round in a circle are followed once each.
+    spec = {"startUrl": [site + "a"], "selectors": [sel("next", "Link", "_root", "a"), sel("name", "Text", "next", "b")]}
+    spec["selectors"][0]["parentSelectors"] = ["_root", "next"]
+    ring = [(k, 1, site + x, f'<b>{x}</b><a href="{y}">n</a>') for k, (x, y) in enumerate(("ab", "bc", "ca"))]
+    specs = spark.createDataFrame([("s", json.dumps(spec))], "spec_id string, spec string")
+    names = extract_by_spec(specs, spark.createDataFrame(ring, schema)).where("field = 'name'").orderBy("item").collect()
+    assert [r.value for r in names] == ["b", "c", "a"]
+
+
+def test_field_health_counts_filled_and_readable_cards(spark):
+    from vitrine.functions.text import GEARBOX_UNKNOWN
+    from vitrine.operators import clean, crawl
+    from pyspark.sql import functions as F
+
+    cards = [(1, 1, 1, "2015 Kia", "Dakar", "0", " ", "vélo", "x", "hier"), (1, 1, 2, " ", None, "5 F", "9 km", "manuelle", "(Gaz)", "")]
+    raw = spark.createDataFrame(cards, "crawl_id long, page long, position long, " + ", ".join(f"{c} string" for c in crawl.AD_FIELDS))
+    typed = clean.with_typed(raw, clean.parsed_vehicles, crawl.AD_FIELDS)
+    typed = typed.withColumn("typed", F.col("typed").withField("gearbox", F.nullif(F.col("typed.gearbox"), F.lit(GEARBOX_UNKNOWN))))
+    requests = spark.createDataFrame([(1, "vehicules"), (2, "vehicules")], "crawl_id long, source string")
+    got = {(r.crawl_id, r.field): (r.cards, r.filled, r.readable) for r in crawl.field_health(requests, typed, crawl.AD_FIELDS).collect()}
+    assert got == {(2, f): (0, 0, 0) for f in crawl.AD_FIELDS} | {
+        (1, "title"): (2, 1, 1), (1, "region"): (2, 1, 1), (1, "price"): (2, 2, 1), (1, "mileage"): (2, 1, 1),
+        (1, "gearbox"): (2, 2, 1), (1, "fuel"): (2, 2, 1), (1, "posted"): (2, 1, 1)}

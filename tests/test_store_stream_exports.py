@@ -13,7 +13,7 @@ from vitrine.operators.ids import stamp_ids
 from vitrine.operators.skew import HOT_KEY_LIMIT, lookup_join
 from vitrine.plans.ingest import ingest
 from vitrine.sinks import csv_export
-from vitrine.sinks.store import Store
+from vitrine.sinks.store import Store, Write
 from vitrine.sources import exports as E
 from vitrine.sources import tables
 from vitrine.streaming import feedback as STREAM
@@ -204,3 +204,96 @@ def test_json_exports_are_an_array_or_lines_of_objects():
         with pytest.raises(ValueError):
             parse_file("x.json", bad)
     assert parse_file("x.json", b'{"a": {"n": 5.0, "t": ["5", null, true]}}')[1] == [[("a", '{"n":5.0,"t":["5",null,true]}')]]
+
+
+ROWS = "crawl_id long, page long, position long, title string"
+ORDER = ["crawl_id", "page", "position"]
+
+
+def test_a_stopped_load_shows_nothing_and_can_be_repeated(spark, scratch):
+    import pytest
+
+    store = Store(spark, scratch + "/store")
+    old = spark.createDataFrame([(1, 1, 1, "old")], ROWS)
+    new = spark.createDataFrame([(2, 1, 1, "new"), (2, 1, 2, "newer")], ROWS)
+    broken = new.withColumn("source", F.raise_error(F.lit("stopped")).cast("string"))
+    store.save(old, "books", ORDER, "first", NOW)
+    before = store.read("books").collect()
+    # The books are written when the second table stops the load.
+    with pytest.raises(Exception, match="stopped"):
+        store.publish("second", NOW, Write("books", new, ORDER), Write("run_log", broken, ORDER, replace=False))
+    assert store.read("books").collect() == before and store.count("run_log") == 0
+    log = new.withColumn("source", F.lit("livres"))
+    load = store.publish("second", NOW, Write("books", new, ORDER), Write("run_log", log, ORDER, replace=False))
+    assert load.rows == {"books": 2, "run_log": 2}
+    assert [(r.id, r.title) for r in store.read("books").orderBy("id").collect()] == [(2, "new"), (3, "newer")]
+
+
+def test_a_repeated_append_adds_nothing(spark, scratch):
+    store = Store(spark, scratch + "/store")
+    rows = spark.createDataFrame([(1, 1, 1, "a"), (1, 1, 2, "b")], ROWS)
+    for load_id in ("x", "x", "y", "x"):
+        assert store.save(rows, "books", ORDER, load_id, NOW, replace=False) == (2, NOW)
+    assert sorted(r.id for r in store.read("books").collect()) == [1, 2, 3, 4]
+    store.save(rows, "books", ORDER, "z", NOW)  # replaces all appended rows
+    assert sorted(r.id for r in store.read("books").collect()) == [5, 6]
+
+
+def test_dashboard_reads_the_store_else_the_csv_exports(spark, scratch):
+    from vitrine.plans import dashboards
+    from vitrine.plans.exports import CLEAN_CSV_COLUMNS, VEHICLE_EXPORT_COLUMNS
+
+    types = {"year": "long", "price": "long", "mileage": "long", "page": "long"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in VEHICLE_EXPORT_COLUMNS)
+    assert set(VEHICLE_EXPORT_COLUMNS) == {new for _, new in CLEAN_CSV_COLUMNS}
+    ads = spark.createDataFrame([("Kia", "Rio", 2015, 3_000_000, 90_000, "Manuelle", "Dakar", None, "", "t", 1),
+                                 ("Kia", None, 2016, None, None, None, None, None, "", "u", 1)], schema)
+    csv_rows = ads.withColumns({"path": F.lit("file:/a.csv"), "record": F.when(F.col("title") == "t", 1).otherwise(2)})
+    store = Store(spark, scratch + "/store")
+
+    def drawn(rows):
+        return {(r.chart, r["item"], r.measure): (r.series, r.value) for r in dashboards.vehicle_dashboard(rows).collect()}
+
+    assert drawn(dashboards.vehicle_rows(store, csv_rows.where("false"))) == {}
+    from_csv = drawn(dashboards.vehicle_rows(store, csv_rows))
+    assert from_csv["vehicle_kpis", "", "ads"] == (None, 2.0)
+    assert from_csv["price_by_year", "file:/a.csv#1", "price"] == ("Manuelle", 3_000_000.0)
+    keyed = ads.withColumns({"crawl_id": F.lit(1), "position": F.col("year")})
+    store.save(keyed.where("title = 't'"), "vehicles", ORDER, "load", NOW)
+    stored = drawn(dashboards.vehicle_rows(store, csv_rows))
+    assert stored["vehicle_kpis", "", "ads"] == (None, 1.0) and stored["top_brands", "Kia", "ads"] == (None, 1.0)
+    assert stored["price_by_year", "1", "year"] == ("Manuelle", 2015.0)
+
+
+def test_every_response_is_accepted_or_refused(spark, data_root, scratch):
+    from vitrine.plans import feedback
+
+    responses = spark.read.parquet(f"{data_root}/odd/feedback_responses.parquet")
+    store = Store(spark, scratch + "/store")
+    for _ in range(2):  # the second run changes nothing
+        feedback.ingest(responses, store, "load", NOW)
+    taken = [r.response_id for r in store.read("feedback").collect()]
+    refused = {r.response_id: r.violations for r in store.read("feedback_quarantine").collect()}
+    assert sorted([*taken, *refused]) == sorted(r.response_id for r in responses.select("response_id").distinct().collect())
+    assert taken and refused and all(refused.values())
+
+
+def test_exported_ads_are_cleaned_file_by_file(spark):
+    # Made-up exports with other fields, a JSON null, a repeated ad and broken files.
+    from vitrine.plans.exports import clean_exported_ads
+
+    head = "titre_annonce,prix,kilometrage,page\r\n"
+    rows = "2015 Kia Rio,3 000 000,90 km,2\r\n2015 Kia Rio,3000000 F,90,3\r\n1900 Old Car,1,1,x\r\n1800 BMW,5,,\r\n"
+    ads = json.dumps([{"titre_annonce": "2015 Kia Rio", "prix": "3000000", "kilometrage": "90", "region": None},
+                      {"titre_annonce": None}, {"title": "a book"}])
+    files = spark.createDataFrame([
+        ("file:/data/exports/a.csv", (head + rows).encode()), ("file:/data/exports/b.json", ads.encode()),
+        ("file:/data/exports/c.csv", b"title,price\nA book,3\n"), ("file:/data/exports/d.csv", b"x,y\n1,\xff\xfe"),
+        ("file:/data/exports/deep.json", b"[" * 200_000)], "path string, content binary")
+    parsed = E.parsed(files, "file:/data/exports", (".csv", ".json"))
+    got = sorted(tuple(r) for r in clean_exported_ads(parsed).select("path", "record", "brand", "year", "price", "region", "page")
+                 .collect() if r.brand != "1800")
+    assert got[:1] == [("file:/data/exports/a.csv", 1, "Kia", 2015, 3000000, None, 2)]
+    assert ("file:/data/exports/b.json", 1, "Kia", 2015, 3000000, None, None) in got
+    assert ("file:/data/exports/b.json", 2, None, None, None, None, None) in got and len(got) == 3
+    assert {r.path[-9:] for r in E.unreadable(parsed).collect()} == {"rts/d.csv", "deep.json"}

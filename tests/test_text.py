@@ -100,3 +100,8 @@ def test_js_number(spark):
 def test_coerce_numeric(spark):
     got = _eval(spark, T.coerce_numeric, ["2011.0", " 7 ", "1e3", "NaN", "1d", "12 km", "", None, "-.5"])
     assert got == [2011.0, 7.0, 1000.0, None, None, None, None, None, -0.5]
+
+
+def test_js_number_reads_infinity_and_other_bases(spark):
+    got = _eval(spark, FB.js_number, ["Infinity", "-Infinity", "infinity", "inf", "0xA", "0B1001", "0o17", "-0x1", "0x", "0b2"])
+    assert got == [math.inf, -math.inf, None, None, 10.0, 9.0, 15.0, None, None, None]

@@ -51,6 +51,11 @@ def squish(c: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(col_(c), f"{WS}+", " "), "^ | $", "")
 
 
+def has_text(c: Column | str) -> Column:
+    """Whether a text holds anything but whitespace; false for NULL."""
+    return F.coalesce(col_(c).rlike(f"[^{WS[1:]}"), F.lit(False))
+
+
 def blank_to_null(c: Column | str, blanks: tuple[str, ...] = ("", "nan")) -> Column:
     """The values in ``blanks`` (by default '' and the text 'nan') become NULL."""
     c = col_(c)

@@ -9,7 +9,7 @@ key repeated millions of times costs one row per partition in the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import text as T
@@ -34,11 +34,10 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str] = ORDER) -> Data
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def typed_vehicles(raw: DataFrame) -> DataFrame:
-    """Parse every raw ad field and apply the year filter and the zero-price
-    rule, before deduplication."""
+def parsed_vehicles(raw: DataFrame, keys: tuple[str, ...] = ("crawl_id", *ORDER)) -> DataFrame:
+    """Parse every raw ad field; a price of 0 is none. ``keys`` are carried along."""
     typed = raw.select(
-        "crawl_id", "page", "position",
+        *keys,
         T.parse_integer("price").alias("price"),
         T.parse_integer("mileage").alias("mileage"),
         T.gearbox_label("gearbox").alias("gearbox"),
@@ -46,12 +45,17 @@ def typed_vehicles(raw: DataFrame) -> DataFrame:
         T.fuel_type("fuel").alias("fuel"),
         "posted", "title",
     )
-    typed = T.with_title_parts(typed).select(
-        "crawl_id", "page", "position", "brand", "model", "year",
+    return T.with_title_parts(typed).select(
+        *keys, "brand", "model", "year",
         F.nullif("price", F.lit(0)).alias("price"),
         "mileage", "gearbox", "region", "fuel", "posted", "title",
     )
-    return typed.where(F.coalesce(F.col("year").between(YEAR_MIN, YEAR_MAX), F.lit(True)))
+
+
+def typed_vehicles(raw: DataFrame, keys: tuple[str, ...] = ("crawl_id", *ORDER)) -> DataFrame:
+    """Parsed ads within the year range, or without a year, before
+    deduplication."""
+    return parsed_vehicles(raw, keys).where(F.coalesce(F.col("year").between(YEAR_MIN, YEAR_MAX), F.lit(True)))
 
 
 def clean_vehicles(raw: DataFrame) -> DataFrame:
@@ -60,11 +64,12 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
     return keep_first(typed_vehicles(raw), VEHICLE_DEDUPE_KEYS).select(*VEHICLE_COLUMNS)
 
 
-def typed_books(raw: DataFrame) -> DataFrame:
-    """Parse every raw book field, before deduplication."""
+def typed_books(raw: DataFrame, keys: tuple[str, ...] = ("crawl_id", *ORDER)) -> DataFrame:
+    """Parse every raw book field, before deduplication. ``keys`` are carried
+    along."""
     stock = T.stock_flag("availability")
     return raw.select(
-        "crawl_id", "page", "position",
+        *keys,
         T.strip("title").alias("title"),
         T.parse_decimal("price").alias("price"),
         T.stock_label(stock).alias("availability"),
@@ -79,12 +84,42 @@ def typed_books(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_typed(raw: DataFrame, parse, fields: list[str]) -> DataFrame:
+    """Raw rows with what ``parse`` makes of their ``fields`` in a struct
+    ``typed``. The raw fields pass through the parsing under other names."""
+    kept = {f: f"raw_{f}" for f in fields}
+    both = parse(raw.withColumns({new: F.col(f) for f, new in kept.items()}), ("crawl_id", *kept.values()))
+    return both.select("crawl_id", F.struct(*fields).alias("typed"), *(F.col(new).alias(f) for f, new in kept.items()))
+
+
 def clean_books(raw: DataFrame) -> DataFrame:
     """Typed books; within a crawl, one book per (stripped title, url), the
     first in scrape order. No other row is dropped."""
     return keep_first(typed_books(raw), BOOK_DEDUPE_KEYS).select(*BOOK_COLUMNS)
 
 
+def merge_crawls(clean: DataFrame) -> DataFrame:
+    """All crawls' clean books as one table, one row per url.
+
+    Each field by itself takes its value from the latest crawl that has one,
+    within it from the first row in scrape order, so a crawl without details
+    loses none. NULL and '' are no values; rows without a url are left out.
+    An ordered maximum per field needs no sorted group, so a url that every
+    crawl shows costs one row per map task.
+    """
+    place = F.struct("crawl_id", (-F.col("page")).alias("page"), (-F.col("position")).alias("position"))
+
+    def latest(field: str) -> Column:
+        known = F.col(field).isNotNull() & (F.col(field).cast("string") != "")
+        return F.max(F.when(known, F.struct(place.alias("place"), F.col(field).alias("value")))).value.alias(field)
+
+    fields = [latest(c) for c in ("title", "price", "availability", "in_stock", "rating", "review_count",
+                                  "description", "category", "tax")]
+    return clean.where("url <> ''").groupBy("url").agg(
+        *fields, F.min("crawl_id").alias("first_crawl"), F.max("crawl_id").alias("last_crawl"),
+        F.count_distinct("crawl_id").alias("crawls"))
+
+
 def duplicate_audit(typed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows removed by keep-first deduplication, each with the (page, position)
     of the row kept in its place.

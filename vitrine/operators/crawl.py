@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import html as H
+from vitrine.functions.text import has_text
 from vitrine.session import checkpoint_root, ship_package
 
 BOOKS, VEHICLES = "livres", "vehicules"
@@ -298,3 +299,20 @@ def coverage(requests: DataFrame, kept: DataFrame, books_raw: DataFrame) -> Data
                            F.coalesce("details", F.lit(0))).otherwise(F.lit(0))
                     .cast("long").alias("details")))
 
+
+
+def field_health(requests: DataFrame, cards: DataFrame, fields: list[str]) -> DataFrame:
+    """Per crawl request and field: its cards, those that filled the field and
+    those whose value cleaning could read; zeros for a crawl without cards.
+
+    A card has its raw fields and, as ``typed``, a struct of the parsed ones.
+    """
+    counts = [F.count(F.lit(1)).alias("cards")]
+    for f in fields:
+        counts += [F.count_if(has_text(f)).alias(f"{f}_filled"),
+                   F.count_if(has_text(f) & F.col("typed")[f].isNotNull()).alias(f"{f}_readable")]
+    per_field = F.array(*(F.struct(
+        F.lit(f).alias("field"), *(F.coalesce(c, F.lit(0)).alias(name) for c, name in (
+            ("cards", "cards"), (f"{f}_filled", "filled"), (f"{f}_readable", "readable")))) for f in fields))
+    return (requests.select("crawl_id", "source").join(cards.groupBy("crawl_id").agg(*counts), "crawl_id", "left")
+            .select("crawl_id", "source", F.inline(per_field)))

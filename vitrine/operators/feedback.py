@@ -47,6 +47,8 @@ SATISFACTION_FALLBACK = "Médiocre"
 # Whitespace that a JavaScript number conversion ignores around the text.
 JS_WS = r"[\t\n\x0b\f\r\p{Zs}\x{2028}\x{2029}\x{feff}]"
 JS_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Unsigned whole numbers in another base: prefix and digits.
+JS_BASES = {16: r"^0[xX][0-9a-fA-F]+\z", 8: r"^0[oO][0-7]+\z", 2: r"^0[bB][01]+\z"}
 
 
 def dedupe_responses(df: DataFrame) -> DataFrame:
@@ -71,14 +73,18 @@ def apply_skip_logic(df: DataFrame) -> DataFrame:
 
 
 def js_number(c: Column | str) -> Column:
-    """The text read as a JavaScript ``Number()`` conversion reads decimal
-    text: surrounding whitespace ignored, '' and NULL are 0, a decimal form
-    with optional sign, fraction and exponent is its value, anything else is
-    not a number (NULL here)."""
+    """The text read as a JavaScript ``Number()`` conversion reads it:
+    surrounding whitespace ignored, '' and NULL are 0; decimal forms with
+    optional sign, fraction and exponent, signed ``Infinity`` in this case only,
+    and unsigned whole numbers after 0x, 0o or 0b. Anything else is not a
+    number (NULL here)."""
     c = F.col(c) if isinstance(c, str) else c
     t = F.regexp_replace(c, f"^{JS_WS}+|{JS_WS}+$", "")
-    return (F.when(c.isNull() | (t == ""), F.lit(0.0))
-            .when(t.rlike(JS_DECIMAL), t.try_cast("double")))
+    out = (F.when(c.isNull() | (t == ""), F.lit(0.0))
+           .when(t.rlike(JS_DECIMAL) | t.rlike(r"^[+-]?Infinity\z"), t.try_cast("double")))
+    for base, pattern in JS_BASES.items():
+        out = out.when(t.rlike(pattern), F.conv(F.substring(t, 3, 1 << 30), base, 10).cast("double"))
+    return out
 
 
 def satisfaction_band(v: Column) -> Column:
@@ -117,8 +123,8 @@ def _list_outside(c: Column, labels: list[str]) -> Column:
     return F.exists(c, lambda x: F.coalesce(~x.isin(*labels), F.lit(True)))
 
 
-def violations(df: DataFrame) -> DataFrame:
-    """One row per response and violated question: response_id, question, code.
+def found_violations() -> Column:
+    """The questions that a response answers wrongly: array of (question, code).
 
     Codes: 'missing' (a required answer is blank), 'invalid_choice' (an answer
     or list item outside its labels), 'invalid_rating' (not ASCII digits worth
@@ -150,7 +156,74 @@ def violations(df: DataFrame) -> DataFrame:
     for q in REQUIRED_TEXTS:
         checks.append((q, F.when(_blank_text(F.col(q)), F.lit("missing"))))
 
-    found = F.array_compact(F.array(*[
+    return F.array_compact(F.array(*[
         F.when(code.isNotNull(), F.struct(F.lit(q).alias("question"), code.alias("code")))
         for q, code in checks]))
-    return df.select("response_id", F.inline(found))
+
+
+def violations(df: DataFrame) -> DataFrame:
+    """One row per response and violated question: response_id, question, code."""
+    return df.select("response_id", F.inline(found_violations()))
+
+
+def rating_digits() -> Column:
+    """The overall rating as a whole number from 0 to 10 if it is typed as
+    ASCII digits, with white space around them or not; else NULL."""
+    t = F.regexp_replace("rating", f"^{WS}+|{WS}+$", "")
+    value = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
+    return F.when(value <= 10, value)
+
+
+def judged(df: DataFrame) -> DataFrame:
+    """Whole responses, without the answers that do not apply, and their
+    ``violations``."""
+    return df.withColumns({c: F.when(applicable, F.col(c)) for c, applicable in applies().items()}) \
+        .withColumn("violations", found_violations())
+
+
+def accepted(judged_rows: DataFrame) -> DataFrame:
+    """Responses without violations, with the rating as a number and scored."""
+    return (judged_rows.where(F.size("violations") == 0).withColumn("rating", rating_digits())
+            .withColumn("satisfaction", satisfaction_band(F.col("rating"))))
+
+
+def refused(judged_rows: DataFrame) -> DataFrame:
+    """Responses with violations, as typed."""
+    return judged_rows.where(F.size("violations") > 0)
+
+
+# Every closed question with its possible answers.
+CLOSED_QUESTIONS = dict(REQUIRED_CHOICES) | {
+    "prior_uses": PRIOR_USES, "features_tested": FEATURES, "problem_types": PROBLEM_TYPES,
+    "rating": [str(k) for k in range(11)],
+    "satisfaction": [label for _, label in SATISFACTION_BANDS] + [SATISFACTION_FALLBACK],
+}
+SEVERAL_ANSWERS = ("features_tested", "problem_types")
+
+
+def answer_counts(df: DataFrame) -> DataFrame:
+    """question, answer, responses, share for every closed question and
+    possible answer, chosen or not. The share is among the responses that give
+    the question at least one possible answer.
+
+    Each response gives one row per question and chosen label, and one without
+    a label per answered question; they are counted together.
+    """
+    spark = df.sparkSession
+    rows = df.withColumns({c: F.when(applicable, F.col(c)) for c, applicable in applies().items()}) \
+        .withColumns({"satisfaction": satisfaction("rating"), "rating": rating_digits().cast("string")})
+    given = []
+    for question, labels in CLOSED_QUESTIONS.items():
+        chosen = F.col(question) if question in SEVERAL_ANSWERS else F.array(question)
+        valid = F.array_intersect(chosen, F.array(*map(F.lit, labels)))  # each label once
+        marked = F.when(F.size(valid) > 0, F.concat(valid, F.array(F.lit(None).cast("string"))))
+        given.append(F.struct(F.lit(question).alias("question"),
+                              F.coalesce(marked, F.array().cast("array<string>")).alias("answers")))
+    counts = (rows.select(F.inline(F.array(*given))).select("question", F.explode("answers").alias("answer")).groupBy("question", "answer")
+              .agg(F.count(F.lit(1)).alias("responses")))
+    answered = counts.where("answer IS NULL").select("question", F.col("responses").alias("answered"))
+    possible = spark.createDataFrame([(q, a) for q, labels in CLOSED_QUESTIONS.items() for a in labels],
+                                     "question string, answer string")
+    return (possible.join(counts, ["question", "answer"], "left").join(answered, "question", "left")
+            .select("question", "answer", F.coalesce("responses", F.lit(0)).alias("responses"),
+                    (100 * F.coalesce("responses", F.lit(0)) / F.col("answered")).alias("share")))

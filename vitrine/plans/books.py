@@ -31,6 +31,11 @@ def duplicate_book_cards(spark: SparkSession, folder: str) -> DataFrame:
     return C.duplicate_book_cards(tables.book_raw(spark, folder))
 
 
+def merge_book_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every book of all crawls with the latest known value of each field."""
+    return C.merge_crawls(_clean(spark, folder))
+
+
 def kpis(clean: DataFrame) -> DataFrame:
     """Book count, mean price, mean rating and books in stock."""
     return clean.agg(
@@ -242,3 +247,14 @@ SELECT point, gx AS x, ks / (n * h * sqrt(2 * pi())) AS density,
        ks / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 30 AS curve
 FROM k, s WHERE n >= 2 AND sd > 0
 """
+
+_LATEST_FIELDS = ",\n       ".join(
+    f"first({c} ORDER BY crawl_id DESC, page, position) FILTER (WHERE {c}::VARCHAR <> '') AS {c}"
+    for c in ("title", "price", "availability", "in_stock", "rating", "review_count", "description", "category", "tax"))
+
+MERGE_BOOK_CRAWLS_SQL = f"""
+WITH clean_books AS ({CLEAN_BOOKS_SQL})
+SELECT url, {_LATEST_FIELDS},
+       min(crawl_id) AS first_crawl, max(crawl_id) AS last_crawl, count(DISTINCT crawl_id) AS crawls
+FROM clean_books WHERE url <> '' GROUP BY url
+"""

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import GEARBOX_UNKNOWN
 from vitrine.operators import clean as C
 from vitrine.operators import crawl as X
+from vitrine.operators import spec
+from vitrine.session import new_work_dir
 from vitrine.sources import tables
 
 
@@ -72,6 +75,19 @@ def detail_fetch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return X.detail_gaps(*_inputs(spark, folder))
 
 
+def crawl_field_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each crawl's cards filled their fields and could be read. A
+    field that stops being filled tells that the site's markup changed."""
+    pages, requests = _inputs(spark, folder)
+    ads = C.with_typed(X.collect_vehicles(pages, requests), C.parsed_vehicles, X.AD_FIELDS)
+    gearbox = F.nullif(F.col("typed.gearbox"), F.lit(GEARBOX_UNKNOWN))
+    ads = ads.withColumn("typed", F.col("typed").withField("gearbox", gearbox))
+    fields = X.BOOK_FIELDS + X.DETAIL_FIELDS
+    cards = C.with_typed(X.collect_books(pages, requests), C.typed_books, fields)
+    return X.field_health(requests.where(F.col("source") == X.VEHICLES), ads, X.AD_FIELDS).unionByName(
+        X.field_health(requests.where(F.col("source") == X.BOOKS), cards, fields))
+
+
 def run_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Per crawl: the number of rows left after cleaning its collected rows."""
     veh = C.clean_vehicles(X.collect_vehicles(pages, requests))
@@ -100,5 +116,14 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Uncleaned records of stored pages, driven by every stored selector spec."""
-    from vitrine.operators.spec import extract_by_spec as run
-    return run(tables.scrape_specs(spark, folder), tables.listing_pages(spark, folder))
+    return spec.extract_by_spec(tables.scrape_specs(spark, folder), tables.listing_pages(spark, folder))
+
+
+def run_scrape_specs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every stored spec from the list pages on, follow its links to detail
+    pages, save each spec's records as a raw export and return all values."""
+    specs, pages = tables.scrape_specs(spark, folder), tables.listing_pages(spark, folder)
+    rows = spec.walk_specs(specs, pages.where("kind = 'list'"), pages.where("kind = 'detail'"))
+    rows = rows.checkpoint()  # exported and returned
+    spec.write_raw_exports(specs, rows, new_work_dir(spark, "raw-exports"))
+    return rows

@@ -6,10 +6,13 @@ Each public function takes ``(spark, folder)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import feedback as FB
-from vitrine.session import new_work_dir
+from vitrine.session import checkpoint_root, new_work_dir
+from vitrine.sinks.store import TABLES, Store, Write
 from vitrine.sources import tables
 from vitrine.sources.tables import table_path
 from vitrine.streaming import feedback as STREAM
@@ -31,6 +34,28 @@ def apply_skip_logic(spark: SparkSession, folder: str) -> DataFrame:
     return FB.apply_skip_logic(_responses(spark, folder))
 
 
+def ingest(responses: DataFrame, store: Store, load_id: str, now: dt.datetime | None = None) -> None:
+    """Load responses into the store: those the form would have taken go to
+    ``feedback``, typed and scored, the others with their violations to
+    ``feedback_quarantine``. Both tables appear together."""
+    checkpoint_root(responses.sparkSession)
+    judged = FB.judged(FB.dedupe_responses(responses)).checkpoint()  # judged once, split into two tables
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    store.publish(load_id, now, Write("feedback", FB.accepted(judged)), Write("feedback_quarantine", FB.refused(judged)))
+
+
+def ingest_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all responses into a fresh store; returns the accepted ones."""
+    store = Store(spark, new_work_dir(spark, "feedback-store"))
+    ingest(tables.feedback_responses(spark, folder), store, load_id=f"feedback@{folder}")
+    return store.read("feedback")
+
+
+def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many responses chose each answer of each closed question."""
+    return FB.answer_counts(_responses(spark, folder))
+
+
 def _stream_to_table(spark: SparkSession, folder: str, build, purpose: str) -> DataFrame:
     src = table_path(folder, "feedback_responses")
     schema = spark.read.parquet(src).schema
@@ -63,12 +88,24 @@ def validate_responses_stream(spark: SparkSession, folder: str) -> DataFrame:
 _JS_WS = r"[\t\n\x0b\f\r\p{Zs}\x{2028}\x{2029}\x{feff}]"
 _WS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
 
+
+
+def _based(base: int) -> str:
+    """Value of the digits after a two-character prefix."""
+    digits = "list_transform(string_split(lower(substr(tr, 3)), ''), lambda d: strpos('0123456789abcdef', d) - 1.0)"
+    return f"list_reduce({digits}, lambda a, d: a * {base} + d)"
+
+
 SCORE_RESPONSES_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (response_id) response_id, rating FROM feedback_responses),
 t AS (SELECT *, regexp_replace(rating, '^{_JS_WS}+|{_JS_WS}+$', '', 'g') AS tr FROM d),
 n AS (SELECT *, CASE WHEN rating IS NULL OR tr = '' THEN 0.0
                      WHEN regexp_full_match(tr, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                     THEN TRY_CAST(tr AS DOUBLE) END AS v FROM t)
+                     THEN TRY_CAST(tr AS DOUBLE)
+                     WHEN tr IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE
+                     WHEN regexp_full_match(tr, '0[xX][0-9a-fA-F]+') THEN {_based(16)}
+                     WHEN regexp_full_match(tr, '0[oO][0-7]+') THEN {_based(8)}
+                     WHEN regexp_full_match(tr, '0[bB][01]+') THEN {_based(2)} END AS v FROM t)
 SELECT response_id, rating,
        CASE WHEN v >= 9 THEN 'Excellent' WHEN v >= 7 THEN 'Très bon' WHEN v >= 5 THEN 'Bon'
             WHEN v >= 3 THEN 'Passable' ELSE 'Médiocre' END AS satisfaction
@@ -128,3 +165,44 @@ def _validate_sql() -> str:
 
 VALIDATE_RESPONSES_SQL = _validate_sql()
 VALIDATE_RESPONSES_STREAM_SQL = VALIDATE_RESPONSES_SQL
+
+
+def _ingest_sql() -> str:
+    typed = {"other_role": "CASE WHEN role = 'Autre' THEN other_role END",
+             "prior_uses": "CASE WHEN first_use = 'Non' THEN prior_uses END",
+             "problem_types": "CASE WHEN had_problems = 'Oui' THEN problem_types END",
+             "problem_detail": "CASE WHEN had_problems = 'Oui' THEN problem_detail END",
+             "rating": f"CAST(regexp_replace(rating, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT)",
+             "satisfaction": "satisfaction"}
+    columns = ", ".join(f"{typed[c]} AS {c}" if c in typed else c for c in TABLES["feedback"].names)
+    return (f"WITH bad AS ({VALIDATE_RESPONSES_SQL}), s AS ({SCORE_RESPONSES_SQL}),\n"
+            f"r AS (SELECT DISTINCT ON (response_id) * FROM feedback_responses)\n"
+            f"SELECT {columns} FROM (SELECT r.*, s.satisfaction FROM r JOIN s USING (response_id)\n"
+            f"WHERE response_id NOT IN (SELECT response_id FROM bad))")
+
+
+INGEST_FEEDBACK_SQL = _ingest_sql()
+
+
+def _summary_sql() -> str:
+    digits = f"regexp_replace(rating, '^{_WS}+|{_WS}+$', '', 'g')"
+    given = {"prior_uses": "CASE WHEN first_use = 'Non' THEN [prior_uses] END",
+             "problem_types": "CASE WHEN had_problems = 'Oui' THEN problem_types END",
+             "features_tested": "features_tested", "satisfaction": "[satisfaction]",
+             "rating": f"CASE WHEN regexp_full_match({digits}, '[0-9]+') THEN [TRY_CAST({digits} AS BIGINT)::VARCHAR] END"}
+    parts = []
+    for question, labels in FB.CLOSED_QUESTIONS.items():
+        answers = ", ".join("'" + x.replace("'", "''") + "'" for x in labels)
+        parts.append(f"SELECT '{question}' AS question, [{answers}] AS labels, "
+                     f"list_distinct({given.get(question, f'[{question}]')}) AS chosen FROM r")
+    return (f"WITH s AS ({SCORE_RESPONSES_SQL}), r AS (SELECT d.*, s.satisfaction FROM "
+            f"(SELECT DISTINCT ON (response_id) * FROM feedback_responses) d JOIN s USING (response_id)),\n"
+            "a AS (" + "\nUNION ALL\n".join(parts) + "),\n"
+            "n AS (SELECT question, count(*) FILTER (WHERE list_has_any(labels, chosen)) AS answered FROM a GROUP BY question),\n"
+            "p AS (SELECT question, unnest(labels) AS answer, labels, chosen FROM a)\n"
+            "SELECT question, answer, count(*) FILTER (WHERE list_contains(chosen, answer)) AS responses,\n"
+            "  100.0::DOUBLE * count(*) FILTER (WHERE list_contains(chosen, answer)) / nullif(answered, 0) AS share\n"
+            "FROM p JOIN n USING (question) GROUP BY question, answer, answered")
+
+
+FEEDBACK_SUMMARY_SQL = _summary_sql()

@@ -129,7 +129,7 @@ def parse_batches(batches):
         for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
             try:
                 header, records = parse_file(path, content or b"")
-            except (UnicodeDecodeError, ValueError, csv.Error) as e:
+            except (ValueError, csv.Error, RecursionError) as e:  # RecursionError: nested too deeply
                 yield batch([{"path": path, "record": 0, "cells": None, "rows": None,
                               "columns": None, "error": f"{type(e).__name__}: {e}"}])
                 continue
@@ -163,6 +163,16 @@ def cells(p: DataFrame) -> DataFrame:
     return p.where(F.col("record") > 0).select("path", "record", F.inline("cells"))
 
 
+def unreadable(p: DataFrame) -> DataFrame:
+    """path, error of the files that could not be read."""
+    return p.where((F.col("record") == 0) & F.col("error").isNotNull()).select("path", "error")
+
+
+def has_field(name: str):
+    """Whether a record has a field ``name``, even if it is NULL."""
+    return F.exists("cells", lambda c: c.field == name)
+
+
 def field_value(name: str):
     """The value of field ``name`` in a record's cells (NULL if absent)."""
     return F.get(F.transform(F.filter("cells", lambda c: c.field == name), lambda c: c.value), 0)
