@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (backoff_scores, capture_archive, decontaminate, host_trust, jaccard_join, language_id,
-                         main_text, quality_rules, secret_scan, source_mix)
+                         lexical_search, main_text, quality_rules, secret_scan, source_mix)
 from vitrine.llm.shared import Scratch
 from vitrine.sources.tables import read_table
 
@@ -104,3 +104,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     found = main_text.extract_main_text(pages, keep=["url"])
     return found.select(F.col("id").alias("page_id"), "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
