@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (backoff_scores, capture_archive, decontaminate, host_trust, jaccard_join, language_id,
-                         lexical_search, main_text, quality_rules, secret_scan, source_mix)
+                         lexical_search, main_text, personal_data, quality_rules, secret_scan, source_mix)
 from vitrine.llm.shared import Scratch
 from vitrine.sources.tables import read_table
 
@@ -110,3 +110,12 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     found = lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.CHECKED]
+    base = F.filter("findings", lambda f: f.checked)
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(secret_scan.spans(base), 256).alias("base_sha256"),
+                        secret_scan.spans(F.col("findings")).alias("spans"))
