@@ -213,3 +213,33 @@ def test_mix_delivers_cleaned_texts(spark, scratch):
     clean = corpus_pipeline.without_secrets(spark, docs, scratch)
     got = corpus_pipeline.mixed(spark, clean, scratch).collect()
     assert got and all(r["text"] == f"word {r['doc_id']} <secret>" and r["copies"] > 0 and r["lang"] == "en" for r in got)
+
+
+def test_groups_of_near_copies_equal_all_pairs(spark):
+    """Groups around one text with one to four words changed: some pairs reach the
+    threshold, others stay just below it and are linked over others or not at all."""
+    draw = random.Random(11)
+    texts = []
+    for group in range(4):
+        base = [f"g{group}w{k}" for k in range(90)]
+        for _ in range(70):
+            part = base.copy()
+            for _ in range(draw.choice((1, 1, 2, 2, 3, 4)) + (group == 3)):
+                part[draw.randrange(len(part))] = f"new{draw.randrange(10**6)}"
+            texts.append(" ".join(part))
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+
+    def top(a):
+        while root[a] != a:
+            a = root[a]
+        return a
+
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if 100 * len(x & sets[b]) >= 90 * len(x | sets[b]):
+                u, v = sorted((top(a), top(b)))
+                root[v] = u
+    got = {r["id"]: r["component_id"] for r in jaccard_join.similar_texts(table(spark, texts)).collect()}
+    assert got == {i: top(i) for i in range(len(texts))}
+    assert 4 < len(set(got.values())) < len(texts)

@@ -10,10 +10,10 @@ threshold. The join is exact and never lists the pairs inside a group:
 3. Candidates pass length and positional filters and a suffix filter (the
    counts of n-grams by hash range bound the overlap), then each pair is
    verified once on the whole sets.
-4. The texts that share a prefix n-gram are first compared with one of them, a
-   few times with another one. Only texts that are still not connected are
-   compared with each other afterwards, so a large group of near copies costs
-   a few comparisons per text.
+4. The texts that share a prefix n-gram are first compared with their hub only:
+   the text in which the n-gram stands earliest, as it has the fewest rare ones
+   of its own. That connects nearly all near copies at one comparison each.
+   Only texts that are still not connected are compared with each other.
 
 Rarity comes from a fixed-size table of counters over all documents. It only
 ranks the n-grams: a shared counter can cost time but never a link.
@@ -39,7 +39,7 @@ from vitrine.session import ship_package
 COUNTER_BITS = 20
 SLICES = 64
 RANGES = 64
-HEAD_ROUNDS = 3
+HUB_ROUNDS = 2
 MAX_BROADCAST_IDS = 1_000_000
 
 SIGNATURE = ("id long, n_shingles long, digest binary, prefix array<long>, ranges array<int>")
@@ -124,10 +124,14 @@ def with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, n_a, at_a, b, n_b, at_b) that the length filter and the
-    positional filter leave: what stands before and after the shared n-gram
-    in either set bounds their overlap."""
-    bound = F.least("at_a", "at_b") + 1 + F.least(F.expr("n_a - at_a - 1"), F.expr("n_b - at_b - 1"))
+    positional filter leave. Two sets have nothing in common before their first
+    shared n-gram, so what stands after it bounds their overlap; that n-gram is
+    in the shorter prefix of the smaller set, which counts on a partner at least
+    as large."""
+    bound = 1 + F.least(F.expr("n_a - at_a - 1"), F.expr("n_b - at_b - 1"))
+    small, at = F.least("n_a", "n_b"), F.expr("case when n_a < n_b then at_a when n_b < n_a then at_b else least(at_a, at_b) end")
     return (pairs.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+            .where((small - at) * (100 + percent) >= 2 * percent * small)
             .where(bound * (100 + percent) >= percent * F.expr("n_a + n_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -192,22 +196,26 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = scratch.keep(entries.join(common, "token"))
 
     joined, compared = None, None
-    for round_ in range(HEAD_ROUNDS + 1):
+    for round_ in range(HUB_ROUNDS + 1):
         placed = shared.withColumn("component", F.col("id"))
         if joined is not None:
             placed = (shared.join(joined.withColumnRenamed("node", "id"), "id", "left")
                       .withColumn("component", F.coalesce("component", "id")))
         placed = scratch.keep(placed)
-        some = F.struct(F.xxhash64("id", F.lit(round_)), "id")
-        apart = (placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.min(some).alias("head"))
-                 .where("c < d").select("token", F.col("head.id").alias("head")))
-        open_ = placed.join(apart, "token")
-        left, right = (open_.select("token", F.col("head").alias(f"head_{k}"), F.col("id").alias(k), F.col("n").alias(f"n_{k}"),
-                                    F.col("at").alias(f"at_{k}"), F.col("component").alias(f"c_{k}")) for k in "ab")
-        if round_ < HEAD_ROUNDS:
-            pairs = left.join(right.where("b = head_b"), "token").where("c_a <> c_b")
+        hub = F.min(F.struct("at", F.xxhash64("id", F.lit(round_)), F.col("id").alias("b"), F.col("n").alias("n_b"),
+                             F.col("component").alias("c_b")))
+        apart = (placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d"), hub.alias("hub"))
+                 .where("c < d").select("token", F.col("hub.at").alias("at_b"), "hub.b", "hub.n_b", "hub.c_b"))
+        open_ = placed.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
+                              F.col("component").alias("c_a")).join(apart, "token")
+        if round_ < HUB_ROUNDS:
+            pairs = open_.where("c_a <> c_b")
         else:
-            pairs = left.join(right, "token").where("c_a < c_b")
+            # One text of each pair lies outside the hub's component, which nearly all belong to.
+            each = open_.select("token", "a", "n_a", "at_a", "c_a")
+            outside = open_.where("c_a <> c_b").select("token", "a", "n_a", "at_a", "c_a", F.col("c_b").alias("hub"))
+            pairs = (outside.join(each.toDF("token", "b", "n_b", "at_b", "c_b"), "token")
+                     .where("c_a <> c_b and (c_b = hub or c_a < c_b)"))
         pairs = _filtered(pairs, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
