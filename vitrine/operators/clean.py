@@ -120,6 +120,24 @@ def merge_crawls(clean: DataFrame) -> DataFrame:
         F.count_distinct("crawl_id").alias("crawls"))
 
 
+def price_periods(sightings: DataFrame) -> DataFrame:
+    """Runs of successive sightings of a book with one price and stock state.
+
+    ``sightings`` are clean book rows with their crawl's ``requested_at``. Rows
+    without url or price are left out; of several rows of a url in a crawl the
+    first counts. Returns url, period (1, 2, 3 ...), price, in_stock, first_seen,
+    last_seen, crawls, and change, the difference to the price before.
+    """
+    seen = keep_first(sightings.where("url <> '' and price is not null"), ["crawl_id", "url"])
+    in_time = Window.partitionBy("url").orderBy("requested_at", "crawl_id")
+    state, before = F.struct("price", "in_stock"), F.lag(F.struct("price", "in_stock")).over(in_time)
+    marked = seen.withColumn("starts", F.when(state.eqNullSafe(before), 0).otherwise(1))
+    periods = (marked.withColumn("period", F.sum("starts").over(in_time)).groupBy("url", "period")
+               .agg(F.first("price").alias("price"), F.first("in_stock").alias("in_stock"), F.min("requested_at").alias("first_seen"),
+                    F.max("requested_at").alias("last_seen"), F.count(F.lit(1)).alias("crawls")))
+    return periods.withColumn("change", F.col("price") - F.lag("price").over(Window.partitionBy("url").orderBy("period")))
+
+
 def duplicate_audit(typed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows removed by keep-first deduplication, each with the (page, position)
     of the row kept in its place.

@@ -10,6 +10,8 @@ them to the shared checkpoint folder, so each page is parsed once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -316,3 +318,32 @@ def field_health(requests: DataFrame, cards: DataFrame, fields: list[str]) -> Da
             ("cards", "cards"), (f"{f}_filled", "filled"), (f"{f}_readable", "readable")))) for f in fields))
     return (requests.select("crawl_id", "source").join(cards.groupBy("crawl_id").agg(*counts), "crawl_id", "left")
             .select("crawl_id", "source", F.inline(per_field)))
+
+
+def refetch_plan(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pages that crawls still lack: crawl_id, kind ('list' or 'detail'), url,
+    page, reason ('failed' or 'missing').
+
+    A page is there when it was stored with a body and no server error. List
+    pages are wanted up to the crawl's end, its first stored page without cards;
+    detail pages where a book card before the end links to them and the request
+    asked for details. ``page`` is the first list page that leads there.
+    """
+    stored = pages.groupBy("crawl_id", "kind", "url").agg(
+        F.max(F.col("html").isNotNull() & (F.col("status") < 500)).alias("there"))
+    parsed = {s: parsed_list_pages(pages, requests, s) for s in (BOOKS, VEHICLES)}
+    parsed[BOOKS] = parsed_once(parsed[BOOKS])
+    counts = reduce(DataFrame.unionByName, (p.select("crawl_id", "url", F.size("cards").alias("cards")) for p in parsed.values()))
+    lists = (frontier(requests).join(stored.where("kind = 'list'").drop("kind"), ["crawl_id", "url"], "left")
+             .join(counts, ["crawl_id", "url"], "left"))
+    end = F.min(F.when(F.col("there") & (F.coalesce("cards", F.lit(0)) == 0), F.col("page")))
+    wanted = (lists.join(lists.groupBy("crawl_id").agg(end.alias("end")), "crawl_id")
+              .where("end is null or page < end").select("crawl_id", "url", "page", "there"))
+    links = (parsed[BOOKS].select("crawl_id", "url", F.explode("cards.url").alias("target")).where("target <> ''")
+             .join(wanted.where("there"), ["crawl_id", "url"])
+             .join(requests.where((F.col("source") == BOOKS) & F.col("with_details")).select("crawl_id"), "crawl_id", "left_semi")
+             .groupBy("crawl_id", F.col("target").alias("url")).agg(F.min("page").alias("page")))
+    details = links.join(stored.where("kind = 'detail'").drop("kind"), ["crawl_id", "url"], "left")
+    both = wanted.withColumn("kind", F.lit("list")).unionByName(details.withColumn("kind", F.lit("detail")))
+    return both.where("not coalesce(there, false)").select(
+        "crawl_id", "kind", "url", "page", F.when(F.col("there").isNull(), "missing").otherwise("failed").alias("reason"))

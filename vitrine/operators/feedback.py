@@ -7,6 +7,9 @@ batch table or on a stream.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,3 +230,52 @@ def answer_counts(df: DataFrame) -> DataFrame:
     return (possible.join(counts, ["question", "answer"], "left").join(answered, "question", "left")
             .select("question", "answer", F.coalesce("responses", F.lit(0)).alias("responses"),
                     (100 * F.coalesce("responses", F.lit(0)) / F.col("answered")).alias("share")))
+
+
+def rating_drivers(df: DataFrame) -> DataFrame:
+    """How agreement with each of the form's ten statements goes with the
+    overall rating: question, responses, agreement (mean, 1 to 5), correlation,
+    and weight, the coefficient in the least-squares fit of the rating on all
+    ten agreements.
+
+    Only responses with a valid rating and ten valid answers count. One
+    aggregation gives the sums of products; the eleven equations of the fit are
+    solved exactly, as all sums are whole numbers.
+    """
+    questions = UI_QUESTIONS + FEATURE_QUESTIONS
+    steps = F.create_map(*(F.lit(x) for pair in zip(LIKERT, range(1, 6)) for x in pair))
+    rows = df.select(rating_digits().alias("rating"), *(F.try_element_at(steps, F.col(q)).cast("long").alias(q) for q in questions)).dropna()
+    names = ["one", *questions, "rating"]
+    rows = rows.withColumn("one", F.lit(1).cast("long"))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    sums = rows.agg(*(F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0)).alias(f"{a}*{b}") for a, b in pairs)).first()
+    total = {pair: sums[f"{pair[0]}*{pair[1]}"] for pair in pairs}
+    total |= {(b, a): v for (a, b), v in total.items()}
+    n = total["one", "one"]
+    fit = _solved([[total[a, b] for b in names] for a in names[:-1]])
+
+    def spread(a: str, b: str) -> int:
+        return n * total[a, b] - total["one", a] * total["one", b]
+
+    out = []
+    for k, q in enumerate(questions, 1):
+        varies = spread(q, q) * spread("rating", "rating")
+        out.append((q, n, total["one", q] / n if n else None, spread(q, "rating") / math.sqrt(varies) if varies else None,
+                    float(fit[k]) if fit else None))
+    return df.sparkSession.createDataFrame(out, "question string, responses long, agreement double, correlation double, weight double")
+
+
+def _solved(equations: list[list[int]]) -> list[Fraction] | None:
+    """The only solution of linear equations (coefficients, then the right
+    side), None if there is not exactly one."""
+    rows = [[Fraction(x) for x in r] for r in equations]
+    for k in range(len(rows)):
+        pivot = next((r for r in range(k, len(rows)) if rows[r][k]), None)
+        if pivot is None:
+            return None
+        rows[k], rows[pivot] = rows[pivot], rows[k]
+        rows[k] = [x / rows[k][k] for x in rows[k]]
+        for r in range(len(rows)):
+            if r != k and rows[r][k]:
+                rows[r] = [x - rows[r][k] * y for x, y in zip(rows[r], rows[k])]
+    return [r[-1] for r in rows]

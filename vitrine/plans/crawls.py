@@ -15,7 +15,10 @@ from vitrine.operators import clean as C
 from vitrine.operators import crawl as X
 from vitrine.operators import spec
 from vitrine.session import new_work_dir
+from vitrine.sinks.store import Store
 from vitrine.sources import tables
+from vitrine.sources.tables import table_stream
+from vitrine.streaming import crawls as STREAM
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -88,6 +91,18 @@ def crawl_field_health(spark: SparkSession, folder: str) -> DataFrame:
         X.field_health(requests.where(F.col("source") == X.BOOKS), cards, fields))
 
 
+def plan_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page to fetch so that interrupted or partly failed crawls are complete."""
+    return X.refetch_plan(*_inputs(spark, folder))
+
+
+def track_book_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """When each price and stock state of every book held, over all crawls."""
+    pages, requests = _inputs(spark, folder)
+    books = C.clean_books(X.collect_books(pages, requests))
+    return C.price_periods(books.join(requests.select("crawl_id", "requested_at"), "crawl_id"))
+
+
 def run_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Per crawl: the number of rows left after cleaning its collected rows."""
     veh = C.clean_vehicles(X.collect_vehicles(pages, requests))
@@ -127,3 +142,14 @@ def run_scrape_specs(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.checkpoint()  # exported and returned
     spec.write_raw_exports(specs, rows, new_work_dir(spark, "raw-exports"))
     return rows
+
+
+def monitor_crawls_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the stored pages as a stream until caught up; returns fetches,
+    failures and cards per source and hour."""
+    work = new_work_dir(spark, "crawl-hours")
+    pages = table_stream(spark, folder, "listing_pages")
+    store = Store(spark, f"{work}/store")
+    watching = STREAM.watch(STREAM.crawl_hours(pages, tables.crawl_requests(spark, folder)), store, f"{work}/checkpoint")
+    watching.awaitTermination()
+    return store.read("crawl_hours")

@@ -14,7 +14,6 @@ from vitrine.operators import feedback as FB
 from vitrine.session import checkpoint_root, new_work_dir
 from vitrine.sinks.store import TABLES, Store, Write
 from vitrine.sources import tables
-from vitrine.sources.tables import table_path
 from vitrine.streaming import feedback as STREAM
 
 
@@ -56,17 +55,14 @@ def feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
     return FB.answer_counts(_responses(spark, folder))
 
 
+def rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the form's ten statements go with a high or low rating."""
+    return FB.rating_drivers(_responses(spark, folder))
+
+
 def _stream_to_table(spark: SparkSession, folder: str, build, purpose: str) -> DataFrame:
-    src = table_path(folder, "feedback_responses")
-    schema = spark.read.parquet(src).schema
     work = new_work_dir(spark, purpose)
-    # A folder is watched for its part files, a single file among its neighbours by name.
-    place = spark._jvm.org.apache.hadoop.fs.Path(src)
-    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
-        stream = STREAM.response_stream(spark, src, schema)
-    else:
-        stream = STREAM.response_stream(spark, folder, schema, place.getName())
-    result = build(stream)
+    result = build(tables.table_stream(spark, folder, "feedback_responses"))
     STREAM.run_until_caught_up(result, f"{work}/table", f"{work}/checkpoint")
     return spark.read.schema(result.schema).parquet(f"{work}/table")
 

@@ -15,6 +15,7 @@ from vitrine.functions.text import GEARBOX_UNKNOWN
 from vitrine.operators import clean as C
 from vitrine.operators import stats as S
 from vitrine.operators.ids import stamp_ids
+from vitrine.operators.market import estimate_prices
 from vitrine.operators.quantiles import bucket_quantiles, exact_quantiles
 from vitrine.plans.sqlparts import digits_long_sql, squish_sql, strip_sql
 from vitrine.session import checkpoint_root
@@ -157,6 +158,12 @@ def brand_year_prices(spark: SparkSession, folder: str) -> DataFrame:
                            count_name="ads")
 
 
+def estimate_ad_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """A market price for every clean ad, priced or not."""
+    checkpoint_root(spark)
+    return estimate_prices(_clean(spark, folder).checkpoint())  # read once per group
+
+
 def report_tables(clean: DataFrame, brands: list[str] | None = None) -> dict[str, DataFrame]:
     """The ad dashboard: one facet filter, then headline numbers and six
     chart tables. The filtered rows feed every table, so callers running

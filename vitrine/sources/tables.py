@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same table as a stream of its files. A folder is watched for its part
+    files, a single file among its neighbours by name."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", place.getName()).parquet(folder)
+
+
 # The tables below feed CPU-heavy per-row work (regex parsing, HTML and file
 # parsing). When a table arrives as fewer splits than there are task slots
 # (one small file), it is hash-spread on its key first; a large table keeps
