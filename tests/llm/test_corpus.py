@@ -243,3 +243,13 @@ def test_groups_of_near_copies_equal_all_pairs(spark):
     got = {r["id"]: r["component_id"] for r in jaccard_join.similar_texts(table(spark, texts)).collect()}
     assert got == {i: top(i) for i in range(len(texts))}
     assert 4 < len(set(got.values())) < len(texts)
+
+
+def test_main_text_of_pages_with_omitted_tags_and_deep_nesting():
+    article = f"<article><h1>Title</h1><p>{'Long sentence of the story. ' * 5}<p>{'Another one follows here. ' * 5}</article>"
+    story = "\n".join(["Title", ("Long sentence of the story. " * 5).strip(), ("Another one follows here. " * 5).strip()])
+    for start in ("<html><head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<title>T</title>",
+                  "<html><head><title>T</title><style>p{}</style></head><body>"):
+        assert main_text.main_text(start + article) == story
+    deep = "<div>" * 20_000 + article + "<li>x</li>" * 2_000 + "</span></b></section>" * 20_000
+    assert main_text.main_text(deep).startswith(story)

@@ -18,8 +18,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover"}
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "audio", "video",
           "annotation", "annotation-xml"}
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}  # anything else ends an open head
 FURNITURE = {"nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu"}
 LABELS = re.compile(
@@ -49,6 +51,7 @@ CLOSED_BY_BLOCK = {"address", "article", "aside", "blockquote", "center", "detai
                    "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 SAME_KIND = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
              "th": {"tr", "table"}, "option": {"select"}}
+ALIKE = {"td": "th", "th": "td", "dt": "dd", "dd": "dt"}
 
 FULL = 80  # characters a tag from which on a line counts as nothing but text
 PROSE = 25  # characters a tag that are content however long other lines are
@@ -60,6 +63,16 @@ def labelled(tag: str, named: dict[str, str | None]) -> bool:
     return (named.get("role") or "").lower() == "form" or bool(LABELS.search(names) and LABELS.search(LAYOUT.sub("", names)))
 
 
+class Open(NamedTuple):
+    """An open element and what it lies in."""
+
+    tag: str = ""
+    skip: bool = False  # furniture or silent
+    region: int = 0
+    article: bool = False
+    code: bool = False
+
+
 class Lines(HTMLParser):
     """Lines of a page: text, tags, characters in links, innermost region, and
     whether it is the title. Regions have a tag, the region around them, and an
@@ -67,7 +80,8 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, furniture or silent, region
+        self.open: list[Open] = []
+        self.count: Counter[str] = Counter()  # of open elements by tag
         self.regions: list[tuple[str, int, str]] = [("", -1, "")]
         self.doubtful: set[int] = set()
         self.lines: list[tuple[str, int, int, int, bool]] = []
@@ -81,15 +95,18 @@ class Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            title = any(t == "h1" for t, _, _ in self.open[-4:])
-            self.lines.append((text, self.tags, self.linked, self.open[-1][2] if self.open else 0, title))
+            title = any(o.tag == "h1" for o in self.open[-4:])
+            self.lines.append((text, self.tags, self.linked, self.open[-1].region if self.open else 0, title))
         self.text, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int) -> None:
         self.flush()
+        self.count.subtract(o.tag for o in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag, attrs):
+        if self.open and self.open[-1].tag == "head" and tag not in HEAD:
+            self.close_to(len(self.open) - 1)
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
@@ -99,57 +116,61 @@ class Lines(HTMLParser):
             self.flush()
             if tag in CLOSED_BY_BLOCK:
                 for k in range(len(self.open) - 1, -1, -1):
-                    if self.open[k][0] == "p":
+                    if self.open[k].tag == "p":
                         self.close_to(k)
                         break
-                    if self.open[k][0] not in INLINE:
+                    if self.open[k].tag not in INLINE:
                         break
-            for k in range(len(self.open) - 1, -1, -1) if tag in SAME_KIND else ():
-                if self.open[k][0] in SAME_KIND[tag]:
+            alike = (tag, ALIKE.get(tag, tag))
+            for k in range(len(self.open) - 1, -1, -1) if tag in SAME_KIND and any(map(self.count.get, alike)) else ():
+                if self.open[k].tag in SAME_KIND[tag]:
                     break
-                if self.open[k][0] == tag or {tag, self.open[k][0]} in ({"td", "th"}, {"dt", "dd"}):
+                if self.open[k].tag in alike:
                     self.close_to(k)
                     break
         if tag in VOID:
             return
-        above = self.open[-1] if self.open else ("", False, 0)
-        skip = above[1] or tag in SILENT or tag in FURNITURE or tag == "header" and not any(
-            t == "article" or t == "main" for t, _, _ in self.open)
+        around = self.open[-1] if self.open else Open()
+        skip = around.skip or tag in SILENT or tag in FURNITURE or tag == "header" and not around.article
         named = dict(attrs)
         skip = skip or "hidden" in named or (named.get("role") or "").lower() in ROLES
-        region = above[2]
+        region = around.region
         doubtful = not skip and (tag == "form" or bool(attrs) and tag not in ("html", "body", "article", "main") and labelled(tag, named))
         if doubtful and tag in INLINE:  # a part of a line, which in code may be a comment
-            doubtful, skip = False, not any(t in ("pre", "code") for t, _, _ in self.open)
+            doubtful, skip = False, not around.code
         if doubtful or tag in REGIONS and not skip:
             region = len(self.regions)
-            self.regions.append((tag, above[2], named.get("id") or ""))
+            self.regions.append((tag, around.region, named.get("id") or ""))
             if doubtful:
                 self.doubtful.add(region)
-        self.open.append((tag, skip, region))
+        self.open.append(Open(tag, skip, region, around.article or tag in ("article", "main"), around.code or tag in ("pre", "code")))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.open and self.open[-1][0] == tag and tag not in INLINE:
+        if tag not in VOID and self.open and self.open[-1].tag == tag and tag not in INLINE:
             self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+        for k in range(len(self.open) - 1, -1, -1) if self.count[tag] > 0 else ():
+            if self.open[k].tag == tag:
                 if tag in INLINE:
                     del self.open[k]
+                    self.count[tag] -= 1
                 else:
                     self.close_to(k)
                 return
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
     def handle_data(self, data):
-        if self.open and self.open[-1][1]:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self.close_to(len(self.open) - 1)
+        if self.open and self.open[-1].skip:
             return
         self.text.append(data)
-        if any(t == "a" for t, _, _ in self.open[-3:]):
+        if any(o.tag == "a" for o in self.open[-3:]):
             self.linked += len(data)
 
 
@@ -179,44 +200,61 @@ def threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
-def furniture(page: Lines, around: list[list[int]], content: list[bool]) -> set[int]:
-    """The doubtful regions that the main content is not in. ``around`` has the
-    regions around each line, ``content`` whether it is content."""
+def summed(page: Lines, own: Iterable[tuple[int, int]]) -> list[int]:
+    """Values by region, each added to all regions around it. A region's number
+    is larger than that of the one around it."""
+    total = [0] * len(page.regions)
+    for region, value in own:
+        total[region] += value
+    for region in range(len(total) - 1, 0, -1):
+        total[page.regions[region][1]] += total[region]
+    return total
+
+
+def within(page: Lines, chosen: Container[int]) -> list[bool]:
+    """By region, whether it is one of ``chosen`` or lies in one."""
+    out = []
+    for region, (_, around, _) in enumerate(page.regions):
+        out.append(region in chosen or around >= 0 and out[around])
+    return out
+
+
+def furniture(page: Lines, content: list[bool]) -> set[int]:
+    """The doubtful regions that the main content is not in. ``content`` says
+    which lines are content."""
     left_out = set(page.doubtful)
     if not left_out:
         return left_out
-    held = Counter()
-    for (text, *_), regions, good in zip(page.lines, around, content, strict=True):
-        held.update(dict.fromkeys(regions, len(text) * good))
+    sizes = [(line[3], len(line[0]) * good) for line, good in zip(page.lines, content, strict=True)]
+    held = summed(page, sizes)
+    first: dict[int, str] = {}  # the first line in each region
+    for text, _, _, region, _ in page.lines:
+        while region >= 0 and region not in first:
+            first[region] = text
+            region = page.regions[region][1]
     # A section named after its own heading, as in "related-work", is text.
     for region in page.doubtful:
         tag, _, name = page.regions[region]
         if tag in ("section", "div") and "-" in name and held[region]:
-            heading = next(line[0] for line, regions in zip(page.lines, around, strict=True) if region in regions)
-            if re.sub(r"\W+", "-", heading.lower()).strip("-") == name.lower():
+            if re.sub(r"\W+", "-", first[region].lower()).strip("-") == name.lower():
                 left_out.discard(region)
     # The main content begins at the title, or else at the first article.
-    start = next((regions for line, regions in zip(page.lines, around, strict=True) if line[4]), None) or next(
-        (regions for regions in around if any(page.regions[r][0] in ("main", "article") for r in regions)), [])
+    articles = within(page, {k for k, (tag, _, _) in enumerate(page.regions) if tag in ("main", "article")})
+    region = next((line[3] for line in page.lines if line[4]), next((line[3] for line in page.lines if articles[line[3]]), -1))
+    start = set()
+    while region >= 0:
+        start.add(region)
+        region = page.regions[region][1]
     while True:
-        outer = [r for r in left_out if held[r] and not left_out.intersection(above(page, page.regions[r][1]))]
-        free = sum(len(line[0]) for line, regions, good in zip(page.lines, around, content, strict=True)
-                   if good and left_out.isdisjoint(regions))
+        out = within(page, left_out)
+        outer = [r for r in left_out if held[r] and not (page.regions[r][1] >= 0 and out[page.regions[r][1]])]
+        free = sum(size for region, size in sizes if not out[region])
         wrapper = max(outer, key=lambda r: (r in start, held[r]), default=None)
         if wrapper is None or free * (1 if wrapper in start else 10) > held[wrapper]:
             return left_out
         left_out.discard(wrapper)
 
 
-def above(page: Lines, region: int) -> list[int]:
-    """The region and those around it, outermost first."""
-    out = []
-    while region >= 0:
-        out.append(region)
-        region = page.regions[region][1]
-    return out[::-1]
-
-
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Blocks of the main content, joined by line breaks; "" if there are none."""
     page = Lines()
@@ -230,18 +268,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = smoothed(own, sigma)
     limit = min(PROSE, threshold(ratios))
     content = [min(pair) >= limit for pair in zip(own, ratios, strict=True)]
-    paths = {region: above(page, region) for region in {line[3] for line in lines}}
-    around = [paths[line[3]] for line in lines]
-    left_out = furniture(page, around, content)
+    out = within(page, furniture(page, content))
     # The innermost region around all content and the title, but no part of an article.
-    best = None
-    for line, regions, good in zip(lines, around, content, strict=True):
-        if (good or line[4] and not line[2]) and left_out.isdisjoint(regions):
-            best = regions if best is None else [a for a, b in zip(best, regions, strict=False) if a == b]
-    best = best or [0]
-    region = next((r for r in best if page.regions[r][0] in ("article", "main")), best[-1])
-    return "\n".join(line[0] for line, regions in zip(lines, around, strict=True)
-                     if region in regions and left_out.isdisjoint(regions))
+    core = [(line[3], 1) for line, good in zip(lines, content, strict=True) if (good or line[4] and not line[2]) and not out[line[3]]]
+    common = [region for region, n in enumerate(summed(page, core)) if n == len(core)] if core else [0]
+    region = next((r for r in common if page.regions[r][0] in ("article", "main")), common[-1])
+    inside = within(page, {region})
+    return "\n".join(line[0] for line in lines if inside[line[3]] and not out[line[3]])
 
 
 def _extract(batches):
