@@ -253,3 +253,7 @@ def test_main_text_of_pages_with_omitted_tags_and_deep_nesting():
         assert main_text.main_text(start + article) == story
     deep = "<div>" * 20_000 + article + "<li>x</li>" * 2_000 + "</span></b></section>" * 20_000
     assert main_text.main_text(deep).startswith(story)
+
+
+def test_numbers_are_no_letters():
+    assert language_id.LETTERS.findall("½ ² ٣ x2 É_a") == ["x", "É", "a"]

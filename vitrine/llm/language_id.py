@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import itertools
 import os
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from vitrine.llm.words import BASE, mix
 from vitrine.session import ship_package
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 START = "▁"  # begins a word in the vocabulary
 LONGEST = 12  # characters of a piece
 WORD_PART = 48  # longer words are scored in parts of so many characters
