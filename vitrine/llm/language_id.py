@@ -30,7 +30,7 @@ LETTERS = regex.compile(r"\p{L}+")
 START = "▁"  # begins a word in the vocabulary
 LONGEST = 12  # characters of a piece
 WORD_PART = 48  # longer words are scored in parts of so many characters
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 FLOOR = 1e-7  # chance of a character that is no piece
 
 
