@@ -257,3 +257,24 @@ def test_main_text_of_pages_with_omitted_tags_and_deep_nesting():
 
 def test_numbers_are_no_letters():
     assert language_id.LETTERS.findall("½ ² ٣ x2 É_a") == ["x", "É", "a"]
+
+
+def test_trust_reaches_distant_hosts(spark):
+    """A made-up chain of hosts with a loop at its end, against plain iteration."""
+    import numpy as np
+
+    names = [f"h{k}" for k in range(15)]
+    links = [(k, k + 1, 1) for k in range(14)] + [(14, 12, 3), (3, 0, 2)]
+    part, back = np.zeros((15, 15)), np.zeros((15, 15))
+    for a, b, n in links:
+        part[b, a] = n / sum(x[2] for x in links if x[0] == a)
+        back[a, b] = n / sum(x[2] for x in links if x[1] == b)
+    trusted, blocked = np.eye(15)[0], np.eye(15)[13] * 0.5
+    trust, distrust = (np.linalg.solve(np.eye(15) - 0.85 * m, 0.15 * seed) for m, seed in ((part, trusted), (back, blocked)))
+    found = host_trust.spread_trust(
+        spark.createDataFrame([(names[a], names[b], n) for a, b, n in links], "source string, target string, links long"),
+        spark.createDataFrame([("h0", 1.0, 0.0), ("h13", 0.0, 0.5)], "host string, trusted double, blocked double"),
+        host_trust.Scratch(spark, "trust"))
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in found.collect()}
+    assert got == {h: pytest.approx((trust[k], distrust[k]), abs=1e-3) for k, h in enumerate(names)}
+    assert got["h14"][0] > 0.01 and got["h0"][1] > 0

@@ -52,10 +52,11 @@ def host_links(pages: DataFrame, host: Column, html: Column) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("links")))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, scratch: Scratch, rounds: int = 8, keep: float = 0.85) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, scratch: Scratch, keep: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``host, trust, distrust`` from seeds ``host, trusted, blocked`` (shares
-    of 0 to 1). Each round passes on ``keep`` of a host's score. Hosts that no
-    seed reaches are left out."""
+    of 0 to 1). Each round passes on ``keep`` of a host's score, until a round
+    changes the scores by less than ``tolerance`` of the seeds' sum. Hosts that
+    no seed reaches are left out."""
     out = links.groupBy("source").agg(F.sum("links").alias("total"))
     into = links.groupBy("target").agg(F.sum("links").alias("total"))
     forward = links.join(out, "source").selectExpr("'trust' kind", "source host", "target to", "links / total part")
@@ -65,9 +66,13 @@ def spread_trust(links: DataFrame, seeds: DataFrame, scratch: Scratch, rounds: i
                          .unionByName(seeds.selectExpr("'distrust' kind", "host", "blocked score").where("score > 0")))
     now = start
     base = start.withColumn("score", F.col("score") * (1 - keep))
-    for _ in range(rounds):
+    limit = tolerance * (start.agg(F.sum("score")).first()[0] or 0.0)
+    change = None
+    while change is None or change > limit:
         moved = now.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part") * keep).alias("score"))
         after = scratch.keep(base.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        moves = after.unionByName(now.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("by"))
+        change = moves.agg(F.sum("by")).first()[0] or 0.0
         if now is not start:
             scratch.drop(now)
         now = after
