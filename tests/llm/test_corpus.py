@@ -278,3 +278,8 @@ def test_trust_reaches_distant_hosts(spark):
     got = {r["host"]: (r["trust"], r["distrust"]) for r in found.collect()}
     assert got == {h: pytest.approx((trust[k], distrust[k]), abs=1e-3) for k, h in enumerate(names)}
     assert got["h14"][0] > 0.01 and got["h0"][1] > 0
+
+
+def test_no_rules_without_labelled_texts(spark):
+    measures = quality_rules.measure_texts(table(spark, ["a b", None]))
+    assert quality_rules.learn_rules(measures.withColumn("good", jaccard_join.F.lit(None).cast("int"))) == []

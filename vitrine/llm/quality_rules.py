@@ -117,6 +117,8 @@ def learn_rules(labelled: DataFrame, label_col: str = "good", max_rules: int = 6
     cuts = rows.agg(*(F.percentile_approx(m, levels, 2000).alias(m) for m in MEASURES)).first()
     bad_cuts = rows.where("bad").agg(*(F.percentile_approx(m, levels, 2000).alias(m) for m in MEASURES)).first()
     values = {m: sorted({*(cuts[m] or ()), *(bad_cuts[m] or ())}) for m in MEASURES}
+    if not any(values.values()):  # no labelled row
+        return []
     rules: list[Rule] = []
 
     def holds(conditions) -> Column:
