@@ -131,6 +131,17 @@ def test_fluency_sees_two_words_of_context(spark):
     assert got[10] > got[11] + 0.1
 
 
+def test_fluency_is_the_same_however_ngrams_travel(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randrange(40))) for _ in range(60)] + [None, "", "a " * 3000]
+    docs = table(spark, texts).union(table(spark, texts[:3]))  # some rows are repeated
+    docs = docs.union(docs.limit(1).withColumn("doc_id", jaccard_join.F.lit(None).cast("long")))
+    joined, sent = (sorted(backoff_scores.score_texts(docs, frequent=n).collect(), key=str) for n in (1, 1_000_000))
+    assert len(joined) == 67 and [r[:2] for r in joined] == [r[:2] for r in sent]
+    assert all(abs(a["log_score"] - b["log_score"]) < 1e-6 for a, b in zip(joined, sent, strict=True))
+    assert backoff_scores.score_texts(docs.where("false")).count() == 0
+
+
 def test_language_on_held_out_words(spark):
     # The two languages are made up: one of vowels and n, one of consonant groups.
     draw = random.Random(1)

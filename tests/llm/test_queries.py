@@ -133,8 +133,10 @@ def test_fluency_equals_counting_all_other_documents(spark, folder):
         for k in range(len(w)):
             chance = max(total[w[k],] - own[w[k],], 0.5) / max(1, corpus - len(w))
             for n in (2, 3):
-                gram = tuple(w[k - n + 1:k + 1]) if k >= n - 1 else None
-                seen = total[gram] - own[gram] if gram else 0
+                if k < n - 1:  # no such context, so nothing to back off from
+                    break
+                gram = tuple(w[k - n + 1:k + 1])
+                seen = total[gram] - own[gram]
                 chance = seen / max(seen, total[gram[:-1]] - own[gram[:-1]]) if seen else 0.4 * chance
             score += math.log(chance)
         assert r.n_words == len(w) and r.log_score == pytest.approx(score, abs=1e-6)

@@ -4,16 +4,15 @@ A word scores the share of its context's occurrences that it follows; if the
 n-gram was never seen elsewhere, the shorter one counts with a factor. Counts
 cover all documents, less what the scored document itself adds.
 
-The work is a join of n-grams with count tables partitioned by hash, done on
-packed blocks: documents are gathered in blocks of some words, each block
-sends its distinct n-grams with their counts to the hash partitions, those add
-them up and send every block the totals it asked for. So an n-gram crosses the
-network once a block, however often it occurs. N-grams are 64-bit hashes.
+The n-grams of every document are counted by hash over the whole corpus. Those
+of a single document are unseen elsewhere and leave the table. The documents'
+n-grams are then joined with the table and gathered by document, which sums its
+words' scores. N-grams so frequent that they would crowd one task of that join
+go to every executor instead; their number is bounded. N-grams are 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,149 +24,118 @@ from vitrine.llm.shared import Scratch
 from vitrine.llm.words import hashed_blocks, run_hashes
 from vitrine.session import ship_package
 
-BLOCK_WORDS = 500_000
-PARTITION_NGRAMS = 4_000_000
+FREQUENT = 1_000_000
 
-BLOCK = "block string, ids array<long>, lengths binary, vocabulary binary, codes binary, n_docs int, n_words long, n_known int"
-REQUEST = "part int, block string, n int, hashes binary, counts binary"
-ANSWER = "part int, block string, n int, totals binary"
 
+def _blocks(texts: pa.Array, order: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, number of rows, row of each word, n-grams by size and word)
+    of runs of texts. An n-gram stands at its last word; 0 where the text has
+    no such n-gram."""
+    for first, words, cuts in hashed_blocks(texts):
+        row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        ngrams = np.zeros((order, len(words)), np.uint64)
+        for size in range(1, min(order, len(words)) + 1):
+            whole = row[size - 1:] == row[:len(row) - size + 1]
+            ngrams[size - 1, size - 1:] = np.where(whole, run_hashes(words, size), np.uint64(0))
+        yield first, len(cuts) - 1, row, ngrams
 
-def pack(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, bytes of equal weight side by side."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
+def _own(row: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, n-gram and count of the distinct n-grams of each row, and where
+    each word's n-grams stand among them."""
+    found, place = np.unique(ngrams, return_inverse=True)
+    pair = row * max(1, len(found)) + place.reshape(ngrams.shape)
+    pairs, at, counts = np.unique(pair, return_inverse=True, return_counts=True)
+    return pairs // max(1, len(found)), found[pairs % max(1, len(found))], counts, at.reshape(ngrams.shape)
 
-def unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    raw = pa.decompress(packed, n * size, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).reshape(n)
 
-
-def _gather(batches):
-    ids, words, lengths, n = [], [], [], 0
-
-    def block():
-        nonlocal ids, words, lengths, n
-        known, codes, counts = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")  # frequent words get small codes, which pack well
-        rank = np.empty(len(order), np.uint32)
-        rank[order] = np.arange(len(order), dtype=np.uint32)
-        out = pa.record_batch({
-            "block": [uuid.uuid4().hex], "ids": pa.array([ids], pa.list_(pa.int64())), "lengths": [pack(np.array(lengths, np.uint32))],
-            "vocabulary": [pack(known[order])], "codes": [pack(rank[codes])], "n_docs": pa.array([len(ids)], pa.int32()),
-            "n_words": pa.array([n], pa.int64()), "n_known": pa.array([len(known)], pa.int32())})
-        ids, words, lengths, n = [], [], [], 0
-        return out
-
-    for batch in batches:
-        keys = batch.column(0).to_pylist()
-        for first, hashes, cuts in hashed_blocks(batch.column(1)):
-            ids += keys[first:first + len(cuts) - 1]
-            lengths += np.diff(cuts).tolist()
-            words.append(hashes)
-            n += len(hashes)
-            if n >= BLOCK_WORDS:
-                yield block()
-    if ids:
-        yield block()
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for k in range(len(batch)):
-        yield {name: batch.column(name)[k].as_py() for name in batch.schema.names}
-
-
-def _ngrams(row: dict, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Document number of each word, and per size the hash of the n-gram that
-    ends at each word (0 where the document has no such n-gram)."""
-    words = unpack(row["vocabulary"], row["n_known"], np.uint64)[unpack(row["codes"], row["n_words"], np.uint32)]
-    doc = np.repeat(np.arange(row["n_docs"]), unpack(row["lengths"], row["n_docs"], np.uint32))
-    out = []
-    for size in range(1, order + 1):
-        ending = np.zeros(len(words), np.uint64)
-        if len(words) >= size:
-            ending[size - 1:] = np.where(doc[size - 1:] == doc[:len(doc) - size + 1], run_hashes(words, size), np.uint64(0))
-        out.append(ending)
-    return doc, out
+def _count(order: int):
+    def run(batches):
+        for batch in batches:
+            for _, _, row, ngrams in _blocks(batch.column(0), order):
+                _, found, counts, _ = _own(row, ngrams)
+                found, place, docs = np.unique(found, return_inverse=True, return_counts=True)
+                total = np.bincount(place, counts, len(found)).astype(np.int64)
+                real = found != 0
+                yield pa.record_batch({"ngram": found[real].view(np.int64), "total": total[real], "docs": docs[real]})
+    return run
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values of the wanted keys, 0 for unknown ones. Keys are sorted."""
+    if not len(keys):
+        return np.zeros(wanted.shape, np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
-def _request(order: int, parts: int):
+def _ask(order: int, frequent):
     def run(batches):
         for batch in batches:
-            for row in _rows(batch):
-                found, counts = np.unique(np.concatenate(_ngrams(row, order)[1]), return_counts=True)
-                cuts = np.searchsorted(_part(found, parts), np.arange(parts + 1))
-                for p in range(parts):
-                    own = found[cuts[p]:cuts[p + 1]]
-                    if len(own):
-                        yield pa.record_batch({
-                            "part": pa.array([p], pa.int32()), "block": [row["block"]], "n": pa.array([len(own)], pa.int32()),
-                            "hashes": [pack(np.diff(own, prepend=np.uint64(0)))],
-                            "counts": [pack(counts[cuts[p]:cuts[p + 1]].astype(np.uint32))]})
+            keys = batch.column(0).to_numpy()
+            for first, _, row, ngrams in _blocks(batch.column(1), order):
+                rows, found, _, _ = _own(row, ngrams)
+                open_ = (found != 0) & (_look_up(*frequent.value, found) == 0)
+                yield pa.record_batch({"row": keys[first + rows[open_]], "ngram": found[open_].view(np.int64)})
     return run
 
 
-def _add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [row for batch in tables for row in _rows(batch)]
-    hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"], np.uint64), dtype=np.uint64) for r in rows])
-    counts = np.concatenate([unpack(r["counts"], r["n"], np.uint32) for r in rows])
-    _, place = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.uint64)[place]
-    at = 0
-    for r in rows:
-        yield pa.record_batch({"part": pa.array([r["part"]], pa.int32()), "block": [r["block"]], "n": pa.array([r["n"]], pa.int32()),
-                               "totals": [pack(totals[at:at + r["n"]])]})
-        at += r["n"]
-
-
-def _score(order: int, factor: float, corpus_words: int):
+def _score(order: int, factor: float, corpus_words: int, frequent):
     def run(batches):
         for batch in batches:
-            for row in _rows(batch):
-                doc, ngrams = _ngrams(row, order)
-                found, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-                totals = np.concatenate([np.zeros(0, np.uint64), *(
-                    unpack(a["totals"], a["n"], np.uint64) for a in sorted(row["answers"], key=lambda a: a["part"]))]).astype(np.int64)
-                # How often the document itself has each n-gram.
-                pair = place + np.tile(doc, order).astype(np.int64) * max(1, len(found))
-                _, at, own = np.unique(pair, return_inverse=True, return_counts=True)
-                seen = (totals[place] - own[at]).reshape(order, -1)
-                here = np.stack(ngrams) != 0
-                lengths = np.bincount(doc, minlength=row["n_docs"])
-                rest = np.maximum(1, corpus_words - lengths[doc])
-                chance = np.maximum(seen[0], 0.5) / rest  # a word seen nowhere else counts half
-                for size in range(2, order + 1):
-                    context = np.r_[0, seen[size - 2][:-1]]
-                    chance = np.where(here[size - 1] & (seen[size - 1] > 0),
-                                      seen[size - 1] / np.maximum(np.maximum(context, seen[size - 1]), 1), factor * chance)
-                total = np.bincount(doc, np.log(chance), minlength=row["n_docs"])
-                yield pa.record_batch({"id": pa.array(row["ids"], pa.int64()), "n_words": pa.array(lengths, pa.int64()),
-                                       "log_score": pa.array(total, pa.float64())})
+            scores = np.zeros(len(batch))
+            for first, n, row, ngrams in _blocks(batch.column(1), order):
+                told = batch.column(2).slice(first, n).flatten()
+                keys, at = np.unique(told.field(0).to_numpy().view(np.uint64), return_index=True)
+                totals = _look_up(keys, told.field(1).to_numpy()[at], ngrams) + _look_up(*frequent.value, ngrams)
+                _, _, counts, at = _own(row, ngrams)
+                seen = np.maximum(totals - counts[at], 0)
+                # A word seen nowhere else counts half.
+                chance = np.maximum(seen[0], 0.5) / np.maximum(1, corpus_words - np.bincount(row, minlength=n)[row])
+                for size in range(1, order):
+                    context = np.r_[0, seen[size - 1][:-1]]
+                    shorter = np.where(ngrams[size] != 0, factor, 1.0) * chance
+                    chance = np.where(seen[size] > 0, seen[size] / np.maximum(np.maximum(context, seen[size]), 1), shorter)
+                scores[first:first + n] = np.bincount(row, np.log(chance), n)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(scores)], ["id", "n_words", "log_score"])
     return run
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, factor: float = 0.4) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, factor: float = 0.4,
+                frequent: int = FREQUENT) -> DataFrame:
     """``id, n_words, log_score, word_score`` with one row per input row.
 
-    A word is scored by the ``order`` - 1 words before it. ``log_score`` sums the natural logarithms of the words' scores, and
+    A word is scored by the ``order`` - 1 words before it, or by as many as the
+    text has. ``log_score`` sums the natural logarithms of the words' scores, and
     ``word_score`` is its mean (null without words). Words are runs of other
     than white space, A-Z as a-z. Higher means more like the rest of the
-    corpus. Null and empty texts have no words and score 0. Ids may repeat.
+    corpus. Null and empty texts have no words and score 0. Ids may repeat or
+    be null.
+
+    At most ``frequent`` n-grams, those that more than that share of all
+    n-grams' documents hold, are sent to every executor. This changes the plan,
+    not the scores.
     """
     spark = docs.sparkSession
     ship_package(spark)
     scratch = Scratch(spark, "backoff")
-    blocks = scratch.keep(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_gather, BLOCK))
-    words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    parts = 1 + order * words // PARTITION_NGRAMS
-    answers = (blocks.mapInArrow(_request(order, parts), REQUEST).groupBy("part").applyInArrow(_add_up, ANSWER)
-               .groupBy("block").agg(F.collect_list(F.struct("part", "n", "totals")).alias("answers")))
-    scored = (blocks.join(answers, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
-              .mapInArrow(_score(order, factor, words), "id long, n_words long, log_score double"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = scratch.keep(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"),
+        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words")))
+    words = rows.agg(F.sum("n_words")).first()[0] or 0
+    counts = scratch.keep(rows.select("text").mapInArrow(_count(order), "ngram long, total long, docs long")
+                          .groupBy("ngram").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).where("docs > 1"))
+    # No more than ``frequent`` n-grams can each have over this many of the documents' n-grams.
+    many = order * words / max(1, frequent)
+    top = counts.where(F.col("docs") > many).select("ngram", "total").toArrow()
+    hashes = top.column(0).to_numpy().view(np.uint64)
+    by_hash = np.argsort(hashes)
+    known = spark.sparkContext.broadcast((hashes[by_hash], top.column(1).to_numpy()[by_hash]))
+
+    told = (rows.select("row", "text").mapInArrow(_ask(order, known), "row long, ngram long")
+            .join(counts.where(F.col("docs") <= many).select("ngram", "total"), "ngram")
+            .groupBy("row").agg(F.collect_list(F.struct("ngram", "total")).alias("told")))
+    scored = (rows.join(told, "row", "left").select("id", "text", F.coalesce("told", F.array()).alias("told"), "n_words")
+              .mapInArrow(_score(order, factor, words, known), "id long, n_words long, log_score double"))
     return scratch.result(scored.withColumn("word_score", F.expr("log_score / nullif(n_words, 0)")))
