@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 
@@ -91,7 +92,7 @@ def test_text_measures(spark):
 
 
 def test_archive_round_trip_and_look_up(spark):
-    rows = [(k, f"http://h{k % 3}.org/{k % 5}", f"<p>{k % 7} é") for k in range(40)] + [(40, None, None), (41, "x\ny", "")]
+    rows = [(k, f"http://h{k % 3}.org/{k % 5}", f"<p>{k % 7} é") for k in range(40)] + [(40, None, None), (41, "x\ny", ""), (42, "http://é.org/%20 a", "é\r\n\r\n")]
     archive = capture_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"))
     got = {int(r["id"]): r for r in archive.scan().collect()}
     first = {}
@@ -105,6 +106,18 @@ def test_archive_round_trip_and_look_up(spark):
     assert {int(r["id"]) for r in archive.look_up(asked).collect()} == {1, 16, 31}
 
 
+def test_archive_records_follow_the_format():
+    member = capture_archive.record("7", "http://é.org/a b", b"<p>", None, "2026-06-01T12:00:00Z")
+    head, http, body = zlib.decompress(member, 31).decode().split("\r\n\r\n", 2)
+    version, *lines = head.split("\r\n")
+    fields = dict(x.split(": ", 1) for x in lines)
+    assert version == "WARC/1.1" and fields["WARC-Date"] == "2026-06-01T12:00:00Z"
+    assert fields["WARC-Target-URI"] == "http://é.org/a%20b" and fields["WARC-Record-ID"] == "<urn:capture:7>"
+    assert http.startswith("HTTP/1.1 200 ") and body == "<p>\r\n\r\n"
+    assert int(fields["Content-Length"]) == len(f"{http}\r\n\r\n<p>")
+    assert capture_archive.parse_record(member)["url"] == "http://é.org/a b"
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(3)
     texts = ["w " * draw.randrange(1, 60) for _ in range(900)] + [None, ""]

@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import base64
 import bisect
+import datetime as dt
 import hashlib
 import json
 import re
 import uuid
 import zlib
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -42,6 +44,7 @@ DIRECTORY = "first_key string, file string, offset long, length long, lines long
 CAPTURE = ("id string, url string, record_type string, payload_bytes long, payload_digest string, "
            "refers_to string, payload binary")
 URL = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)", re.S)
+UNSAFE = re.compile(r"[\s\x00-\x1f\x7f-\x9f]")
 
 
 def url_key(url: str | None) -> str:
@@ -57,26 +60,40 @@ def _files(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path)
 
 
-def record(capture_id: str, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
-    """One WARC record as a gzip member. A revisit states the payload's size
-    and digest without holding it."""
+def _urn(capture_id: str) -> str:
+    return f"urn:capture:{quote(capture_id, safe='')}"
+
+
+def _bare(name: str) -> str:
+    return unquote(name.strip("<>").removeprefix("urn:capture:"))
+
+
+def record(capture_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """One WARC record as a gzip member. A response holds the payload below a
+    minimal HTTP head. A revisit states the payload's size and digest without
+    holding it.
+
+    White space and control characters in a URL are percent-encoded, as the
+    format asks; ``X-Source-URL`` then has the URL as it was. A page without a
+    URL goes by its record's name.
+    """
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    head = [("WARC-Type", "revisit" if refers_to else "response"),
-            ("WARC-Record-ID", f"<urn:capture:{capture_id}>"),
-            ("WARC-Target-URI", json.dumps(url)[1:-1] if url is not None else None),
-            ("WARC-Payload-Digest", f"sha1:{digest}"), ("WARC-Payload-Length", str(len(payload)))]
+    target = _urn(capture_id) if url is None else UNSAFE.sub(lambda m: quote(m[0]), url)
+    head = [("WARC-Type", "revisit" if refers_to else "response"), ("WARC-Record-ID", f"<{_urn(capture_id)}>"),
+            ("WARC-Date", date), ("WARC-Target-URI", target),
+            ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", str(len(payload)))]
+    if url is not None and url != target:
+        head.append(("X-Source-URL", json.dumps(url)))
     if refers_to:
-        head += [("WARC-Refers-To", f"<urn:capture:{refers_to}>"),
+        head += [("WARC-Refers-To", f"<{_urn(refers_to)}>"),
                  ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
-        payload = b""
-    head += [("Content-Type", "text/html"), ("Content-Length", str(len(payload)))]
-    lines = "".join(f"{k}: {v}\r\n" for k, v in head if v is not None)
+        block = b""
+    else:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
+    head += [("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
+    lines = "".join(f"{k}: {v}\r\n" for k, v in head)
     pack = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return pack.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + payload + b"\r\n\r\n") + pack.flush()
-
-
-def _bare(name: str) -> str:
-    return name.removeprefix("<urn:capture:").removesuffix(">")
+    return pack.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n") + pack.flush()
 
 
 def parse_record(member: bytes) -> dict:
@@ -85,17 +102,17 @@ def parse_record(member: bytes) -> dict:
     head, _, rest = zlib.decompress(member, 31).partition(b"\r\n\r\n")
     named = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     response = named["WARC-Type"] == "response"
-    payload = rest[:int(named["Content-Length"])] if response else None
-    uri = named.get("WARC-Target-URI")
-    return {"id": _bare(named["WARC-Record-ID"]), "url": None if uri is None else json.loads(f'"{uri}"'),
+    payload = rest[:int(named["Content-Length"])].partition(b"\r\n\r\n")[2] if response else None
+    url = json.loads(named["X-Source-URL"]) if "X-Source-URL" in named else named["WARC-Target-URI"]
+    return {"id": _bare(named["WARC-Record-ID"]), "url": None if f"<{url}>" == named["WARC-Record-ID"] else url,
             "record_type": named["WARC-Type"],
-            "payload_bytes": len(payload) if response else int(named["WARC-Payload-Length"]),
+            "payload_bytes": len(payload) if response else int(named["X-Payload-Length"]),
             "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode() if response
             else named["WARC-Payload-Digest"].removeprefix("sha1:"),
             "refers_to": _bare(named["WARC-Refers-To"]) if "WARC-Refers-To" in named else None, "payload": payload}
 
 
-def _write_archives(folder: str):
+def _write_archives(folder: str, date: str):
     def run(batches):
         fs, root = _files(folder)
         fs.create_dir(root, recursive=True)
@@ -108,7 +125,7 @@ def _write_archives(folder: str):
                         out.close()
                     name, at = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = fs.open_output_stream(f"{root}/{name}", compression=None)
-                member = record(capture_id, url, payload, refers_to)
+                member = record(capture_id, url, payload, refers_to, date)
                 out.write(member)
                 rows.append((url_key(url), capture_id, name, at, len(member)))
                 at += len(member)
@@ -255,14 +272,16 @@ def _look_up(folder: str, found):
 
 
 def write_archive(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload: Column | None = None,
-                  min_revisit_bytes: int = 0) -> Archive:
+                  min_revisit_bytes: int = 0, now: dt.datetime | None = None) -> Archive:
     """Archive every row in the shared folder and index it.
 
     The payload defaults to the column ``html`` in UTF-8; null is an empty
     payload. Of equal payloads of at least ``min_revisit_bytes`` the one with
     the smallest id is stored, the others become revisits of it. Ids are
-    unique and not null. A null URL is indexed under the empty key.
+    unique and not null. A null URL is indexed under the empty key. Records
+    are dated ``now`` (UTC; the present time if not given).
     """
+    now = now or dt.datetime.now(dt.timezone.utc)
     spark = pages.sparkSession
     ship_package(spark)
     folder = shared_path(spark, "captures")
@@ -275,7 +294,7 @@ def write_archive(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     again = digests.join(firsts, "digest").where("id <> first").select("id", F.col("first").cast("string").alias("refers_to"))
     marked = rows.join(again, "id", "left").select(F.col("id").cast("string").alias("id"), "url", "payload", "refers_to")
-    lines = scratch.keep(marked.mapInArrow(_write_archives(f"{folder}/archive"), LINE))
+    lines = scratch.keep(marked.mapInArrow(_write_archives(f"{folder}/archive", f"{now:%Y-%m-%dT%H:%M:%SZ}"), LINE))
     blocks = lines.repartitionByRange("url_key", "id").sortWithinPartitions("url_key", "id")
     directory = scratch.keep(blocks.mapInArrow(_write_blocks(f"{folder}/index"), DIRECTORY))
     scratch.drop(digests, lines)
