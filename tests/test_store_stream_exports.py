@@ -4,14 +4,16 @@ import datetime as dt
 import json
 import os
 import random
+from functools import reduce
 
-from pyspark.sql import Window
+import pytest
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import feedback as FB
 from vitrine.operators.ids import stamp_ids
 from vitrine.operators.skew import HOT_KEY_LIMIT, lookup_join
-from vitrine.plans.ingest import ingest
+from vitrine.plans.ingest import ingest, ingest_in_turn
 from vitrine.sinks import csv_export
 from vitrine.sinks.store import Store, Write
 from vitrine.sources import exports as E
@@ -60,6 +62,41 @@ def test_null_book_title_fails_the_load(spark, scratch):
         raise AssertionError("a NULL title must fail the load")
 
 
+def test_crawls_loaded_in_turn(spark, data_root, scratch, monkeypatch):
+    pages = tables.listing_pages(spark, f"{data_root}/sf0.001")
+    given = tables.crawl_requests(spark, f"{data_root}/sf0.001").where("source = 'vehicules'").limit(1)
+    crawl = given.first().crawl_id
+    # Made up: the same pages crawled twice more, and a last crawl that found nothing.
+    stored = pages.where(F.col("crawl_id") == crawl)
+    later = [given.withColumn("crawl_id", F.lit(crawl + k)).withColumn("requested_at", F.expr(f"requested_at + interval {k} days"))
+             for k in (1, 2, 3)]
+    requests = reduce(DataFrame.unionByName, later, given)
+    again = [stored.withColumn("crawl_id", F.lit(crawl + k)).withColumn("page_id", F.col("page_id") + k * 10**9) for k in (1, 2)]
+    pages = reduce(DataFrame.unionByName, again, stored)
+    store = Store(spark, scratch + "/store")
+
+    publish, calls = Store.publish, []
+
+    def stops_at_third(self, *args):
+        calls.append(args[0])
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return publish(self, *args)
+
+    monkeypatch.setattr(Store, "publish", stops_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_in_turn(pages, requests, store, NOW)
+    assert {r.crawl_id for r in store.read("vehicles").select("crawl_id").distinct().collect()} == {crawl + 1}
+
+    for _ in range(2):  # finishes the stopped run; then there is nothing left to do
+        got = sorted(ingest_in_turn(pages, requests, store, NOW).collect(), key=lambda r: r.load)
+        n = got[0].rows_written
+        assert n > 0 and [tuple(r) for r in got] == [
+            (crawl, 1, "vehicules", n, 1, n, False), (crawl + 1, 2, "vehicules", n, n + 1, 2 * n, False),
+            (crawl + 2, 3, "vehicules", n, 2 * n + 1, 3 * n, True), (crawl + 3, 4, "vehicules", 0, None, None, False)]
+        assert store.count("run_log") == 4 and store.count("vehicles") == n and store.count("books") == 0
+
+
 def test_ingest_rerun_is_idempotent(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     pages, reqs = tables.listing_pages(spark, folder), tables.crawl_requests(spark, folder)
