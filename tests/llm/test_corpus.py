@@ -68,6 +68,19 @@ def test_secrets_by_owner_and_redaction(spark):
     assert {r["doc_id"]: r["t"] for r in clean.collect()} == dict(enumerate(["é <secret> end", *texts[1:]]))
 
 
+def test_secrets_are_told_apart_by_both_counts_and_found_bare(spark):
+    # Credentials are made up for the test.
+    rows = [("password=hunter2000.", "a", 1), ("log in with hunter2000 today", "a", 2), ("nothing2000 here", "a", 3)]
+    rows += [("token=copied4you", "b", k) for k in range(10, 40)]  # one owner: live in all its copies
+    rows += [("secret=example99", "cd"[k % 2], k) for k in range(50, 61)] + [("say example99", "c", 70)]  # two owners, 12 places
+    docs = spark.createDataFrame(rows, "text string, source string, doc_id long")
+    found = secret_scan.scan_secrets(docs, repository=jaccard_join.F.col("doc_id"), owner=jaccard_join.F.col("source"))
+    got = {r["id"]: [(f["kind"], f["start"], f["end"], f["owners"], f["repositories"], f["live"]) for f in r["findings"]] for r in found.collect()}
+    assert got[1] == [("assign", 0, 20, 1, 2, True)] and got[2] == [("known", 12, 22, 1, 2, True)] and got[3] == got[70] == []
+    assert all(got[k] == [("assign", 0, 16, 1, 30, True)] for k in range(10, 40))
+    assert all(got[k] == [("assign", 0, 16, 2, 12, False)] for k in range(50, 61))
+
+
 def test_url_rules_and_trust(spark):
     page = '<a href="https://bad.com/x">'
     rows = [(0, "HTTP://A.b.org/es/1?q#f", None), (1, None, None), (2, "no url", ""), (3, "http://bad.com/de/x", None),

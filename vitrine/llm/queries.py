@@ -27,7 +27,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document. The table names no repository, so a document
     stands for one and its source for the owner."""
     found = secret_scan.scan_secrets(read_table(spark, folder, "documents"), F.col("doc_id"), F.col("source"))
-    base = F.filter("findings", lambda f: f.kind != "random")
+    base = F.filter("findings", lambda f: f.kind.isin("assign", "access", "hex"))
     counts = [F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select(
         F.col("id").alias("doc_id"), *counts,

@@ -5,8 +5,9 @@ a value is spread can: the example is found with many owners, the live one
 with its owner alone. Each candidate's hash is counted by distinct owners and
 distinct repositories over the whole corpus, and each finding is labelled.
 
-Besides the patterns, long random-looking strings are candidates. They count
-as findings only if their value belongs to few owners.
+Besides the patterns, long random-looking strings are candidates, and so are
+bare words of letters and digits, which count if the same value stands behind
+a pattern anywhere in the corpus. Both are findings only if their value is live.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-BARE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
-KINDS = ("assign", "access", "hex", "random")
+BARE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+")  # a word with a digit
+KINDS = ("assign", "access", "hex", "random", "known")
 
 FOUND = "array<struct<kind: int, start: int, end: int, value: binary>>"
 
@@ -51,17 +52,25 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         found += [(1, m.start(), m.end(), m[0]) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(2, m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
+    bare = []
     for m in BARE.finditer(text):
-        if _random_looking(m[0]) and not any(s < m.end() and m.start() < e for _, s, e, _ in found):
-            found.append((3, m.start(), m.end(), m[0]))
-    return sorted(found)
+        word = m[0]
+        if len(word) < 8 or not re.search("[A-Za-z]", word) or any(s < m.end() and m.start() < e for _, s, e, _ in found):
+            continue
+        bare.append((3 if len(word) >= 20 and _random_looking(word) else 4, m.start(), m.end(), word))
+    return sorted(found + bare)
+
+
+def _identity(value: str) -> bytes:
+    """Hash of a value, without the dots and padding that may follow it."""
+    return hashlib.blake2b(value.rstrip(".=").encode(), digest_size=16).digest()
 
 
 def _scan(batches):
     for batch in batches:
         rows = []
         for text in batch.column(1):
-            rows.append([{"kind": k, "start": s, "end": e, "value": hashlib.blake2b(v.encode(), digest_size=16).digest()}
+            rows.append([{"kind": k, "start": s, "end": e, "value": _identity(v)}
                          for k, s, e, v in candidates(text.as_py() or "")])
         kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.binary())]))
         yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(rows, kind)],
@@ -69,15 +78,18 @@ def _scan(batches):
 
 
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str = "doc_id",
-                 text_col: str = "text", max_owners: int = 3) -> DataFrame:
+                 text_col: str = "text", max_owners: int = 3, max_repositories: int = 10) -> DataFrame:
     """Findings of every document.
 
     Returns ``id, findings`` with one row per input row. ``findings`` is an
     array, by start and kind, of ``start, end`` (code points, end exclusive),
-    ``kind`` (assign, access, hex, random), ``owners``, ``repositories`` (how
-    many hold the value) and ``live``: the value belongs to at most
-    ``max_owners`` owners. Values themselves are never returned. Random-looking
-    strings that are not live are left out. A null or empty text has no
+    ``kind`` (assign, access, hex, random, known), ``owners``, ``repositories``
+    (how many hold the value) and ``live``. A value of one owner is live,
+    however often that owner copies it; a value of several is live up to
+    ``max_owners`` owners and ``max_repositories`` repositories, and a widely
+    copied example beyond. Values themselves are never returned. Random-looking
+    strings and known values that stand bare are left out unless live, as are
+    bare words that no pattern finds anywhere. A null or empty text has no
     findings; a null owner or repository counts as one of its own. Ids are
     unique and not null.
     """
@@ -90,10 +102,13 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str
     id_type = rows.schema["id"].dataType.simpleString()
     scanned = scratch.keep(rows.mapInArrow(_scan, f"id {id_type}, repository string, owner string, found {FOUND}"))
     each = scanned.where(F.size("found") > 0).select("id", "repository", "owner", F.inline("found"))
-    spread = (each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-              .groupBy("value", "owner").agg(F.count("*").alias("n"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
-    judged = each.join(spread, "value").withColumn("live", F.col("owners") <= max_owners)
+    kind = F.min("kind").alias("kind")
+    spread = (each.groupBy("value", "owner", "repository").agg(kind)
+              .groupBy("value", "owner").agg(F.count("*").alias("n"), kind)
+              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"), kind)
+              .where("kind < 4").drop("kind"))
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    judged = each.join(spread, "value").withColumn("live", (F.col("owners") == 1) | few)
     finding = F.struct("start", F.col("kind").alias("rank"), "end", "owners", "repositories", "live")
     findings = (judged.where((F.col("kind") < 3) | F.col("live")).groupBy("id")
                 .agg(F.sort_array(F.collect_list(finding)).alias("findings")))
