@@ -229,3 +229,12 @@ def test_field_health_counts_filled_and_readable_cards(spark):
     assert got == {(2, f): (0, 0, 0) for f in crawl.AD_FIELDS} | {
         (1, "title"): (2, 1, 1), (1, "region"): (2, 1, 1), (1, "price"): (2, 2, 1), (1, "mileage"): (2, 1, 1),
         (1, "gearbox"): (2, 2, 1), (1, "fuel"): (2, 2, 1), (1, "posted"): (2, 1, 1)}
+
+def test_detail_pages_are_read_few_at_once():
+    import pyarrow as pa
+    body = '<table class="table table-striped"><tr><th>UPC</th><td>made up</td></tr></table>'
+    n = 2 * X.PAGES_AT_ONCE + 1
+    found = list(X.parse_detail_batches([pa.record_batch(
+        {"page_id": range(n), "crawl_id": [1] * n, "page_no": [1] * n, "url": ["https://books.example/b"] * n, "html": [page(body)] * n})]))
+    assert [b.num_rows for b in found] == [X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(n))
