@@ -238,3 +238,19 @@ def test_detail_pages_are_read_few_at_once():
         {"page_id": range(n), "crawl_id": [1] * n, "page_no": [1] * n, "url": ["https://books.example/b"] * n, "html": [page(body)] * n})]))
     assert [b.num_rows for b in found] == [X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
     assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(n))
+
+
+def parsed_sizes(source, body):
+    """Rows of each batch that a batch of many list pages gives; each page has one card."""
+    import pyarrow as pa
+    n = 2 * X.PAGES_AT_ONCE + 1
+    found = list(X.parse_list_batches([pa.record_batch(
+        {"page_id": range(n), "crawl_id": [1] * n, "page_no": [1] * n, "url": ["https://shop.example/p"] * n, "html": [page(body)] * n})], source))
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(n))
+    assert {len(cards) for b in found for cards in b["cards"].to_pylist()} == {1}
+    return [b.num_rows for b in found]
+
+
+def test_ad_pages_are_read_few_at_once():
+    fields = dict.fromkeys(("region", "price", "mileage", "gearbox", "fuel", "posted"), "x")
+    assert parsed_sizes(X.VEHICLES, ad_card("2015 Kia", fields)) == [X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
