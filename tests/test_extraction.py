@@ -254,3 +254,8 @@ def parsed_sizes(source, body):
 def test_ad_pages_are_read_few_at_once():
     fields = dict.fromkeys(("region", "price", "mileage", "gearbox", "fuel", "posted"), "x")
     assert parsed_sizes(X.VEHICLES, ad_card("2015 Kia", fields)) == [X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
+
+
+def test_book_pages_are_read_few_at_once():
+    assert parsed_sizes(X.BOOKS, '<article class="product_pod"><h3><a href="b" title="B">B</a></h3></article>') == [
+        X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
