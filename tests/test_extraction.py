@@ -259,3 +259,14 @@ def test_ad_pages_are_read_few_at_once():
 def test_book_pages_are_read_few_at_once():
     assert parsed_sizes(X.BOOKS, '<article class="product_pod"><h3><a href="b" title="B">B</a></h3></article>') == [
         X.PAGES_AT_ONCE, X.PAGES_AT_ONCE, 1]
+
+
+def test_refetch_plan_sees_all_pages_of_a_large_batch(spark):
+    n = 2 * X.PAGES_AT_ONCE + 2
+    card = '<article class="product_pod"><h3><a href="b{}" title="B">B</a></h3></article>'
+    url = "https://books.example/p{}"
+    pages, reqs = _frames(
+        spark, [(k, 1, url.format(k), "list", k, T0, 200, page(card.format(k))) for k in range(1, n) if k != n - 2],
+        [(1, "livres", url, n - 1, True, T0)])
+    got = X.refetch_plan(pages.coalesce(1), reqs).groupBy("kind", "reason").count().collect()
+    assert {(r["kind"], r["reason"], r["count"]) for r in got} == {("list", "missing", 1), ("detail", "missing", n - 2)}
