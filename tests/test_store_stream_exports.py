@@ -334,3 +334,19 @@ def test_exported_ads_are_cleaned_file_by_file(spark):
     assert ("file:/data/exports/b.json", 1, "Kia", 2015, 3000000, None, None) in got
     assert ("file:/data/exports/b.json", 2, None, None, None, None, None) in got and len(got) == 3
     assert {r.path[-9:] for r in E.unreadable(parsed).collect()} == {"rts/d.csv", "deep.json"}
+
+
+def test_a_staged_load_takes_one_job(spark, scratch):
+    store = Store(spark, scratch + "/store")
+    store.ensure_tables()
+    books = spark.createDataFrame([(1, 7, "a", 2), (1, 7, "b", 1), (3, 8, "c", 1)], "turn long, crawl_id long, title string, position long")
+    staged = store.stage(Write("books", books, ["position"]), NOW, "turn", 3)
+    assert store.count("books") == 0
+    spark.sparkContext.setJobGroup("staged-loads", "")
+    for k, load in enumerate(staged, 1):
+        store.publish(f"load-{k}", NOW, load)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staged-loads")) == 3
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r.id, r.title, r.collected_at) for r in store.read("books").collect()] == [(3, "c", NOW)]
+    history = store.history().orderBy("load_id").select("rows", "first_id", "last_id", "current").collect()
+    assert [tuple(r) for r in history] == [(2, 1, 2, False), (0, None, None, False), (1, 3, 3, True)]
