@@ -320,3 +320,23 @@ def test_trust_reaches_distant_hosts(spark):
 def test_no_rules_without_labelled_texts(spark):
     measures = quality_rules.measure_texts(table(spark, ["a b", None]))
     assert quality_rules.learn_rules(measures.withColumn("good", jaccard_join.F.lit(None).cast("int"))) == []
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from vitrine.llm.shared import Scratch
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    kept = Scratch(spark, "test").keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == 7

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
 from vitrine.llm.shared import Scratch
-from vitrine.llm.words import shingle_sets
+from vitrine.llm.words import few_rows, shingle_sets
 from vitrine.session import ship_package
 
 COUNTER_BITS = 20
@@ -92,7 +92,7 @@ def rarity_classes(docs: DataFrame, size: int) -> np.ndarray:
 def _signatures(size: int, percent: int, rarity):
     def run(batches):
         classes = rarity.value
-        for batch in batches:
+        for batch in few_rows(batches):
             ids, n, digests, prefixes, ranges = batch.column(0), [], [], [], []
             for found in shingle_sets(batch.column(1), size):
                 n.append(len(found))
@@ -109,7 +109,7 @@ def _signatures(size: int, percent: int, rarity):
 
 def _sets(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [found.view(np.int64) for found in shingle_sets(batch.column(1), size)]
             yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
     return run

@@ -16,6 +16,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 BLOCK_BYTES = 256 << 10  # the arrays of a block stay in the processor's cache
+ROWS_AT_ONCE = 500
 
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
@@ -48,6 +49,13 @@ class Powers:
 _powers = Powers()
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, last row, bytes, row offsets) of runs of rows of about
     ``limit`` bytes; one longer text is a block of its own. Nulls are empty."""
