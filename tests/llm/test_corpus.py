@@ -179,6 +179,11 @@ def test_language_on_held_out_words(spark):
     asked = table(spark, [text("aa"), text("bb"), None, "12 !", "a" * 5000])
     got = {r["id"]: (r["language"], r["score"]) for r in language_id.identify_languages(asked, model).collect()}
     assert [got[k][0] for k in range(5)] == ["aa", "bb", "und", "und", "aa"] and got[2][1] == 0
+    # Kept columns come back, but only the text goes to Python, and once.
+    known = language_id.identify_languages(asked, model, keep=asked.columns).where("language <> 'und'")
+    assert sorted(r["row"]["doc_id"] for r in known.collect()) == [0, 1, 4]
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[run\(text#\d+\)", plan)) == 1 and plan.count("run(") == 1
 
 
 def test_benchmark_windows(spark):
@@ -340,3 +345,21 @@ def test_written_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert kept.count() == 7
+
+
+def test_tables_are_written_in_small_arrow_batches(spark):
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+
+    from vitrine.llm.shared import Scratch
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 6000, 1, 1).select(F.repeat(F.lit("word "), 600).alias("text"))  # 18 MB in one partition
+    found = [r["bytes"] for r in Scratch(spark, "test").keep(texts.mapInArrow(sizes, "bytes long")).collect()]
+    assert sum(found) > 18_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(setting) == before

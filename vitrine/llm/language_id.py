@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import os
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from vitrine.llm.words import BASE, mix
+from vitrine.llm.words import BASE, ROWS_AT_ONCE, mix
 from vitrine.session import ship_package
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -236,20 +236,22 @@ class Scorer:
 _scorers: dict[int, Scorer] = {}
 
 
+LANGUAGE = StructType([StructField("language", StringType()), StructField("score", DoubleType())])
+
+
 def _predict(model):
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A worker keeps what it has learned about words for its next task.
         scorer = _scorers.get(model.id)
         if scorer is None:
             _scorers.clear()
             scorer = _scorers[model.id] = Scorer(*model.value)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                found = scorer.score(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
-                     *part.columns[2:]], ["id", "language", "score", *part.schema.names[2:]])
+        for texts in batches:
+            found = []
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                found += scorer.score(texts.slice(at, ROWS_AT_ONCE).to_pylist())
+            yield pa.StructArray.from_arrays(
+                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], LANGUAGE.names)
     return run
 
 
@@ -272,9 +274,10 @@ def identify_languages(docs: DataFrame, model, id_col: str = "doc_id", text_col:
     letter are ``und`` with score 0. Equal scores go to the first language in
     order. Only the text is looked at."""
     ship_package(docs.sparkSession)
+    # Only the text goes to Python: whole rows would be copied there and back,
+    # outside the memory that Spark manages. Not deterministic, so that a filter
+    # by language does not have every text scored twice.
+    predict = F.arrow_udf(_predict(SharedModel(docs.sparkSession, model)), LANGUAGE).asNondeterministic()
     row = [F.struct(*keep).alias("row")] if keep else []
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row)
-    schema = StructType([rows.schema["id"], StructField("language", StringType()), StructField("score", DoubleType()),
-                         *rows.schema.fields[2:]])
-    model = SharedModel(docs.sparkSession, model)
-    return rows.mapInArrow(_predict(model), schema)
+    found = docs.select(F.col(id_col).alias("id"), predict(F.col(text_col)).alias("found"), *row)
+    return found.select("id", "found.language", "found.score", *(["row"] if keep else []))
