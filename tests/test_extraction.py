@@ -270,3 +270,14 @@ def test_refetch_plan_sees_all_pages_of_a_large_batch(spark):
         [(1, "livres", url, n - 1, True, T0)])
     got = X.refetch_plan(pages.coalesce(1), reqs).groupBy("kind", "reason").count().collect()
     assert {(r["kind"], r["reason"], r["count"]) for r in got} == {("list", "missing", 1), ("detail", "missing", n - 2)}
+
+
+def test_page_bodies_go_to_python_in_small_batches(spark):
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": pa.array([batch.nbytes], pa.int64())})
+    bodies = spark.range(0, 1500, 1, 1).selectExpr("repeat('0123456789', 1000) as html")
+    got = [r["bytes"] for r in X.parsed_once(bodies.mapInArrow(sizes, "bytes long")).collect()]
+    assert sum(got) > 15_000_000 and max(got) < 5_000_000
