@@ -6,6 +6,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -52,6 +54,19 @@ def test_jaccard_join_equals_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_ngrams_are_counted_in_small_batches(spark, monkeypatch):
+    def large_batches(size):
+        def run(batches):
+            for batch in batches:
+                counts = np.full(jaccard_join.SLICES, int(batch.nbytes > 5_000_000)).repeat(16384).reshape(jaccard_join.SLICES, -1)
+                yield pa.record_batch({"slice": pa.array(range(len(counts)), pa.int32()),
+                                       "counts": pa.array([c.tobytes() for c in counts], pa.binary())})
+        return run
+    monkeypatch.setattr(jaccard_join, "_count_shingles", large_batches)
+    docs = spark.range(0, 1500, 1, 1).selectExpr("repeat('some words ', 1000) as text")
+    assert not jaccard_join.rarity_classes(docs, 3).any()
+
+
 def test_secrets_by_owner_and_redaction(spark):
     # Credentials are made up for the test.
     live, copied = "password=b7db7aa4a5fc", "token: 'aaaabbbbcccc'"

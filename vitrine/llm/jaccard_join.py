@@ -32,9 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.shared import Scratch
+from vitrine.llm.shared import WHILE_WRITING, Scratch
 from vitrine.llm.words import few_rows, shingle_sets
-from vitrine.session import ship_package
+from vitrine.session import settings, ship_package
 
 COUNTER_BITS = 20
 SLICES = 64
@@ -81,8 +81,9 @@ def rarity_classes(docs: DataFrame, size: int) -> np.ndarray:
     """Log2 class of the number of documents that hold an n-gram, by the
     leading bits of its hash: 2**COUNTER_BITS bytes, whatever the input."""
     schema = "slice int, counts binary"
-    parts = (docs.select("text").mapInArrow(_count_shingles(size), schema)
-             .groupBy("slice").applyInArrow(_add_counts, schema).collect())
+    counted = docs.select("text").mapInArrow(_count_shingles(size), schema).groupBy("slice").applyInArrow(_add_counts, schema)
+    with settings(docs.sparkSession, WHILE_WRITING):
+        parts = counted.collect()
     counts = np.zeros((SLICES, (1 << COUNTER_BITS) // SLICES), np.int64)
     for row in parts:
         counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
