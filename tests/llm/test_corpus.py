@@ -183,6 +183,20 @@ def test_fluency_is_the_same_however_ngrams_travel(spark):
     assert backoff_scores.score_texts(docs.where("false")).count() == 0
 
 
+def test_fluency_is_the_same_in_parts(spark, monkeypatch):
+    draw = random.Random(5)
+    docs = table(spark, [" ".join(draw.choices("abcdefgh", k=draw.randrange(40))) for _ in range(60)])
+    for order in (1, 2, 3, 4):
+        whole = sorted(backoff_scores.score_texts(docs, order=order).collect())
+        for frequent in (100, 1_000_000):
+            written = []
+            with monkeypatch.context() as m:
+                m.setattr(backoff_scores, "PART_WORDS", 300)
+                m.setattr(backoff_scores.Scratch, "keep", lambda self, df, keep=backoff_scores.Scratch.keep: written.append(df) or keep(self, df))
+                parts = sorted(backoff_scores.score_texts(docs, order=order, frequent=frequent).collect())
+            assert len(written) > 5 and all(a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-6 for a, b in zip(whole, parts, strict=True))
+
+
 def test_language_on_held_out_words(spark):
     # The two languages are made up: one of vowels and n, one of consonant groups.
     draw = random.Random(1)

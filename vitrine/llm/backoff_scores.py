@@ -4,16 +4,20 @@ A word scores the share of its context's occurrences that it follows; if the
 n-gram was never seen elsewhere, the shorter one counts with a factor. Counts
 cover all documents, less what the scored document itself adds.
 
-The n-grams of every document are counted by hash over the whole corpus. Those
-of a single document are unseen elsewhere and leave the table. The documents'
-n-grams are then joined with the table and gathered by document, which sums its
-words' scores. N-grams so frequent that they would crowd one task of that join
-go to every executor instead; their number is bounded. N-grams are 64-bit hashes.
+Whatever decides how a word scores after its context holds the word before it,
+and what a word scores without context depends on it and the pair that it ends.
+So every word of the corpus is sent once, with its neighbours, to the task that
+has all occurrences of that word. There the n-grams around it are counted and
+scored at once, and only sums by document go on. Words too frequent for one task
+are dealt by the word before and by the word after, each for its part of the
+score. The words of a large corpus are taken in several parts, one after another,
+which bounds what is on disk at a time. Words and n-grams are 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,44 +25,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shared import Scratch
-from vitrine.llm.words import hashed_blocks, run_hashes
+from vitrine.llm.words import hashed_blocks, mix
 from vitrine.session import ship_package
 
-FREQUENT = 1_000_000
+FREQUENT = 500_000
+TASK_WORDS = 500_000
+PARTS = 5  # at most; each reads all texts again
+PART_WORDS = 4_000_000
+RUN = 4096  # texts
+WHOLE, BY_PREVIOUS, BY_NEXT = range(3)  # how the occurrences of a word are dealt
 
 
-def _blocks(texts: pa.Array, order: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, number of rows, row of each word, n-grams by size and word)
-    of runs of texts. An n-gram stands at its last word; 0 where the text has
-    no such n-gram."""
-    for first, words, cuts in hashed_blocks(texts):
-        row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-        ngrams = np.zeros((order, len(words)), np.uint64)
-        for size in range(1, min(order, len(words)) + 1):
-            whole = row[size - 1:] == row[:len(row) - size + 1]
-            ngrams[size - 1, size - 1:] = np.where(whole, run_hashes(words, size), np.uint64(0))
-        yield first, len(cuts) - 1, row, ngrams
+def _count_words(batches):
+    for batch in batches:
+        for _, words, _ in hashed_blocks(batch.column(0)):
+            found, counts = np.unique(words, return_counts=True)
+            yield pa.record_batch({"word": found.view(np.int64), "total": counts})
 
 
-def _own(row: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, n-gram and count of the distinct n-grams of each row, and where
-    each word's n-grams stand among them."""
-    found, place = np.unique(ngrams, return_inverse=True)
-    pair = row * max(1, len(found)) + place.reshape(ngrams.shape)
-    pairs, at, counts = np.unique(pair, return_inverse=True, return_counts=True)
-    return pairs // max(1, len(found)), found[pairs % max(1, len(found))], counts, at.reshape(ngrams.shape)
-
-
-def _count(order: int):
-    def run(batches):
-        for batch in batches:
-            for _, _, row, ngrams in _blocks(batch.column(0), order):
-                _, found, counts, _ = _own(row, ngrams)
-                found, place, docs = np.unique(found, return_inverse=True, return_counts=True)
-                total = np.bincount(place, counts, len(found)).astype(np.int64)
-                real = found != 0
-                yield pa.record_batch({"ngram": found[real].view(np.int64), "total": total[real], "docs": docs[real]})
-    return run
+def _times(keys: np.ndarray) -> np.ndarray:
+    """How often each key stands among the keys."""
+    _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[at]
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -69,38 +57,107 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def _ask(order: int, frequent):
+def _neighbours(order: int) -> range:
+    """Places, from a word, of the words that go with it."""
+    return range(-max(1, order - 2), 2)
+
+
+def _occurrences(order: int, part: int, parts: int, frequent):
+    """Every occurrence of the part's words with its neighbours, 0 where the
+    text has none, and the length of its context. For frequent words,
+    ``elsewhere`` counts their occurrences in other texts."""
     def run(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for first, _, row, ngrams in _blocks(batch.column(1), order):
-                rows, found, _, _ = _own(row, ngrams)
-                open_ = (found != 0) & (_look_up(*frequent.value, found) == 0)
-                yield pa.record_batch({"row": keys[first + rows[open_]], "ngram": found[open_].view(np.int64)})
+            for first, words, cuts in hashed_blocks(batch.column(1)):
+                at = np.flatnonzero(words % np.uint64(parts) == part)
+                row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))[at]
+                total = _look_up(*frequent.value, words[at])
+                often = np.flatnonzero(total)
+                total[often] -= _times(mix(words[at[often]] ^ mix(row[often].astype(np.uint64))))
+                found = {"row": keys[first + row], "context": np.minimum(at - cuts[row], order - 1), "elsewhere": total}
+                for k in _neighbours(order):
+                    inside = (at + k >= cuts[row]) & (at + k < cuts[row + 1])
+                    found[f"w{k}"] = np.where(inside, words[np.clip(at + k, 0, len(words) - 1)], np.uint64(0)).view(np.int64)
+                dealt = np.full(len(at), WHOLE)
+                dealt[often] = BY_PREVIOUS
+                yield pa.record_batch(found | {"dealt": dealt})
+                if len(often):
+                    yield pa.record_batch({name: x[often] for name, x in found.items()} | {"dealt": np.full(len(often), BY_NEXT)})
     return run
 
 
-def _score(order: int, factor: float, corpus_words: int, frequent):
+def _elsewhere(ngrams: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How often each n-gram stands in other texts than its own."""
+    seen = _times(ngrams)
+    often = np.flatnonzero(seen > 1)
+    seen[seen == 1] = 0
+    seen[often] -= _times(mix(ngrams[often] ^ texts[often]))
+    return seen
+
+
+def _score(order: int, factor: float):
+    """Sums by text: words, those that no context helps, and logarithms of the
+    scores, for the latter without the division by the size of the corpus. The
+    sums of a run of texts share a row."""
     def run(batches):
-        for batch in batches:
-            scores = np.zeros(len(batch))
-            for first, n, row, ngrams in _blocks(batch.column(1), order):
-                told = batch.column(2).slice(first, n).flatten()
-                keys, at = np.unique(told.field(0).to_numpy().view(np.uint64), return_index=True)
-                totals = _look_up(keys, told.field(1).to_numpy()[at], ngrams) + _look_up(*frequent.value, ngrams)
-                _, _, counts, at = _own(row, ngrams)
-                seen = np.maximum(totals - counts[at], 0)
-                # A word seen nowhere else counts half.
-                chance = np.maximum(seen[0], 0.5) / np.maximum(1, corpus_words - np.bincount(row, minlength=n)[row])
-                for size in range(1, order):
-                    context = np.r_[0, seen[size - 1][:-1]]
-                    shorter = np.where(ngrams[size] != 0, factor, 1.0) * chance
-                    chance = np.where(seen[size] > 0, seen[size] / np.maximum(np.maximum(context, seen[size]), 1), shorter)
-                scores[first:first + n] = np.bincount(row, np.log(chance), n)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(scores)], ["id", "n_words", "log_score"])
+        batches = list(batches)
+        if not batches:
+            return
+        held = pa.Table.from_batches(batches)
+        column = {name: held[name].to_numpy() for name in held.column_names}
+        row, dealt, length = column["row"], column["dealt"], column["context"]
+        texts, own = mix(row.view(np.uint64)), dealt != BY_NEXT
+
+        def elsewhere(first: int, last: int, among: np.ndarray) -> np.ndarray:
+            """How often other texts have the n-gram between two places, 0 outside ``among``."""
+            among = np.flatnonzero(among & (column[f"w{first}"] != 0) & (column[f"w{last}"] != 0))
+            ngrams = dealt[among].astype(np.uint64)
+            for k in range(first, last + 1):
+                ngrams = mix(ngrams + column[f"w{k}"].view(np.uint64)[among])
+            seen = np.zeros(len(row), np.int64)
+            seen[among] = _elsewhere(ngrams, texts[among])
+            return seen
+
+        word = np.where(dealt == WHOLE, elsewhere(0, 0, dealt == WHOLE), column["elsewhere"])
+        pair = elsewhere(-1, 0, own & (word > 0)) if order > 1 else np.zeros(len(row), np.int64)
+        # The next word, by the longest n-gram that other texts have. They have its shorter ones, too.
+        score, found, context = np.zeros(len(row)), word > 0, word
+        for size in range(2, order + 1):
+            if size > 2:
+                context = pair if size == 3 else elsewhere(2 - size, 0, own & (context > 0))
+            seen = elsewhere(2 - size, 1, found)
+            found = seen > 0
+            score[found] = 0
+            here = np.flatnonzero(found & (dealt != (BY_PREVIOUS if size == 2 else BY_NEXT)))
+            unused = np.minimum(length[here] + 1, order - 1) - (size - 1)
+            score[here] = np.log(seen[here] / context[here]) + unused * np.log(factor)
+        # The word itself, if no other text has it after the same word. One seen nowhere else counts half.
+        alone = own & (pair == 0)
+        score[alone] += np.log(np.maximum(word[alone], 0.5)) + length[alone] * np.log(factor)
+
+        text, at = np.unique(row, return_inverse=True)
+        runs, starts = np.unique(text // RUN, return_index=True)
+        sums = {"at": (text % RUN).astype(np.int32), "n_words": np.bincount(at, own).astype(np.int32),
+                "alone": np.bincount(at, alone).astype(np.int32), "score": np.bincount(at, score)}
+        ends = pa.array(np.r_[starts, len(text)], pa.int32())
+        yield pa.record_batch({"run": runs} | {name: pa.ListArray.from_arrays(ends, pa.array(x)) for name, x in sums.items()})
     return run
 
 
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of each text of a run."""
+    total, first = np.zeros((3, RUN)), 0
+    for batch in batches:
+        first = batch.column("run")[0].as_py() * RUN
+        at = batch.column("at").flatten().to_numpy()
+        for into, name in zip(total, ("n_words", "alone", "score"), strict=True):
+            into += np.bincount(at, batch.column(name).flatten().to_numpy(), RUN)
+    known = np.flatnonzero(total[0])
+    yield pa.record_batch({"row": first + known, "n_words": total[0, known].astype(np.int64),
+                           "alone": total[1, known].astype(np.int64), "score": total[2, known]})
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, factor: float = 0.4,
                 frequent: int = FREQUENT) -> DataFrame:
     """``id, n_words, log_score, word_score`` with one row per input row.
@@ -112,30 +169,36 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     corpus. Null and empty texts have no words and score 0. Ids may repeat or
     be null.
 
-    At most ``frequent`` n-grams, those that more than that share of all
-    n-grams' documents hold, are sent to every executor. This changes the plan,
-    not the scores.
+    Words with more than ``frequent`` occurrences are spread over several tasks.
+    This changes the plan, not the scores.
     """
     spark = docs.sparkSession
     ship_package(spark)
     scratch = Scratch(spark, "backoff")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = scratch.keep(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"),
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words")))
-    words = rows.agg(F.sum("n_words")).first()[0] or 0
-    counts = scratch.keep(rows.select("text").mapInArrow(_count(order), "ngram long, total long, docs long")
-                          .groupBy("ngram").agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).where("docs > 1"))
-    # No more than ``frequent`` n-grams can each have over this many of the documents' n-grams.
-    many = order * words / max(1, frequent)
-    top = counts.where(F.col("docs") > many).select("ngram", "total").toArrow()
+    rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                                    F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    counts = scratch.keep(rows.select("text").mapInArrow(_count_words, "word long, total long")
+                          .groupBy("word").agg(F.sum("total").alias("total")))
+    words = counts.agg(F.sum("total")).first()[0] or 0
+    top = counts.where(F.col("total") > frequent).toArrow()
     hashes = top.column(0).to_numpy().view(np.uint64)
     by_hash = np.argsort(hashes)
     known = spark.sparkContext.broadcast((hashes[by_hash], top.column(1).to_numpy()[by_hash]))
 
-    told = (rows.select("row", "text").mapInArrow(_ask(order, known), "row long, ngram long")
-            .join(counts.where(F.col("docs") <= many).select("ngram", "total"), "ngram")
-            .groupBy("row").agg(F.collect_list(F.struct("ngram", "total")).alias("told")))
-    scored = (rows.join(told, "row", "left").select("id", "text", F.coalesce("told", F.array()).alias("told"), "n_words")
-              .mapInArrow(_score(order, factor, words, known), "id long, n_words long, log_score double"))
-    return scratch.result(scored.withColumn("word_score", F.expr("log_score / nullif(n_words, 0)")))
+    parts = min(PARTS, 1 + words // PART_WORDS)
+    places = ", ".join(f"`w{k}` long" for k in _neighbours(order))
+    sums = [F.sum(c).alias(c) for c in ("n_words", "alone", "score")]
+    scored = [scratch.keep(
+        rows.select("row", "text")
+        .mapInArrow(_occurrences(order, part, parts, known), f"row long, context long, elsewhere long, {places}, dealt long")
+        .repartition(1 + words // (parts * TASK_WORDS), F.col("w0"), F.when(F.col("dealt") == BY_PREVIOUS, F.col("`w-1`")),
+                     F.when(F.col("dealt") == BY_NEXT, F.col("w1")))
+        .mapInArrow(_score(order, factor), "run long, at array<int>, n_words array<int>, alone array<int>, score array<double>")
+        .groupBy("run").applyInArrow(_add, "row long, n_words long, alone long, score double")) for part in range(parts)]
+    by_text = reduce(DataFrame.unionByName, scored).groupBy("row").agg(*sums)
+    others = F.greatest(F.lit(1), F.lit(words) - F.col("n_words"))
+    return scratch.result(
+        rows.select("row", "id").join(by_text, "row", "left")
+        .select("id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+                F.coalesce(F.col("score") - F.col("alone") * F.ln(others), F.lit(0.0)).alias("log_score"))
+        .withColumn("word_score", F.expr("log_score / nullif(n_words, 0)")))
